@@ -283,7 +283,7 @@ EVENT_TIME_ALERTS_SQL = "WITH " + _EVENT_TIME_SCORED + f"""
 SELECT {_SCORED_COLS} FROM ebanded WHERE risk_score >= 75"""
 
 # Watermark of each hourly micro-batch and the fate of each record.
-_ARRIVAL = _TYPED + r""",
+ARRIVAL_CTES = _TYPED + r""",
 vb AS (SELECT *, to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS mb FROM valid),
 mbmax AS (SELECT mb, max(epoch_us(event_time) // 1000) AS max_ms FROM vb GROUP BY mb),
 marks AS (
@@ -297,12 +297,12 @@ fated AS (
   FROM vb JOIN marks m USING (mb)
 )"""
 
-LATE_PAYMENTS_SQL = "WITH " + _ARRIVAL + """
+LATE_PAYMENTS_SQL = "WITH " + ARRIVAL_CTES + """
 SELECT "partition", "offset", transaction_id, user_id, event_time, "timestamp" AS arrival_time, watermark,
        (epoch_us(watermark) - epoch_us(event_time)) / 1e6 AS lateness_s
 FROM fated WHERE is_late"""
 
-INGEST_QUALITY_DAILY_SQL = "WITH " + _ARRIVAL + """,
+INGEST_QUALITY_DAILY_SQL = "WITH " + ARRIVAL_CTES + """,
 adm AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") AS rk
   FROM fated WHERE NOT is_late
@@ -318,12 +318,6 @@ SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS broker_date, count(*) AS
        count(*) FILTER (WHERE fate = 'repeat') AS repeats, count(*) FILTER (WHERE fate = 'admitted') AS admitted
 FROM fates GROUP BY 1"""
 
-STREAM_DEDUP_SQL = "WITH " + _ARRIVAL + """
-SELECT transaction_id, event_time, user_id, device_id, country, merchant_id, amount, currency, payment_status,
-       is_international, "timestamp" AS arrival_time
-FROM fated WHERE NOT is_late
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") = 1"""
-
 # Monitoring over the hot table.
 _RECENT = f"""
 recent AS (
@@ -375,7 +369,7 @@ ALERTS_FROM_SCORED_SQL = f"""
 SELECT {_SCORED_COLS} FROM scored_transactions WHERE risk_score >= 75"""
 
 # Lifecycle at the nightly run.
-_CANDIDATES = f"""
+CANDIDATES_CTES = f"""
 candidates AS (
   SELECT {_SCORED_COLS}
   FROM scored_transactions
@@ -390,27 +384,21 @@ rollup AS (
   FROM candidates GROUP BY 1, 2
 )"""
 
-ARCHIVE_CANDIDATES_SQL = "WITH " + _CANDIDATES + "\nSELECT * FROM candidates"
+ARCHIVE_CANDIDATES_SQL = "WITH " + CANDIDATES_CTES + "\nSELECT * FROM candidates"
 
-MIRROR_ARCHIVE_SQL = "WITH " + _CANDIDATES + """
+MIRROR_ARCHIVE_SQL = "WITH " + CANDIDATES_CTES + """
 SELECT *, strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%Y') AS year,
        strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%m') AS month,
        strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%d') AS day
 FROM candidates"""
 
-ARCHIVE_MANIFEST_SQL = "WITH " + _CANDIDATES + """
+ARCHIVE_MANIFEST_SQL = "WITH " + CANDIDATES_CTES + """
 SELECT strftime(d, '%Y') AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day, count(*) AS rows
 FROM (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS d FROM candidates) GROUP BY d"""
 
-DAILY_PROFILES_ROLLUP_SQL = "WITH " + _CANDIDATES + "\nSELECT * FROM rollup"
+DAILY_PROFILES_ROLLUP_SQL = "WITH " + CANDIDATES_CTES + "\nSELECT * FROM rollup"
 
-AFFECTED_DATES_SQL = "WITH " + _CANDIDATES + "\nSELECT DISTINCT profile_date FROM rollup"
-
-UPSERT_PROFILES_SQL = "WITH " + _CANDIDATES + """
-SELECT profile_date, user_id, total_transactions, total_amount, avg_amount, max_risk_score, fraud_alert_count,
-       countries_used, created_at
-FROM user_daily_profiles WHERE profile_date NOT IN (SELECT profile_date FROM rollup)
-UNION ALL SELECT * FROM rollup"""
+AFFECTED_DATES_SQL = "WITH " + CANDIDATES_CTES + "\nSELECT DISTINCT profile_date FROM rollup"
 
 REBUILD_PROFILES_FROM_ARCHIVE_SQL = f"""
 SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS profile_date, user_id, count(*) AS total_transactions,
@@ -420,7 +408,7 @@ SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS profile_date, user_id, cou
        TIMESTAMPTZ '{NIGHTLY_AS_OF}' AS created_at
 FROM archived_transactions GROUP BY 1, 2"""
 
-_VERIFY = f"""
+VERIFY_CTES = f"""
 hot AS (
   SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, transaction_id FROM scored_transactions
   WHERE CAST(event_time AT TIME ZONE 'UTC' AS DATE) < CAST(TIMESTAMPTZ '{NIGHTLY_AS_OF}' AT TIME ZONE 'UTC' AS DATE) - 29
@@ -440,22 +428,7 @@ verified AS (
   ) m USING (event_date)
 )"""
 
-VERIFY_ARCHIVE_SQL = "WITH " + _VERIFY + """
+VERIFY_ARCHIVE_SQL = "WITH " + VERIFY_CTES + """
 SELECT event_date, hot_rows, archived_rows, missing_ids, missing_ids = 0 AND archived_rows >= hot_rows AS complete
 FROM verified"""
 
-EXPIRE_PARTITIONS_SQL = "WITH " + _VERIFY + f"""
-SELECT event_date, hot_rows AS rows_removed FROM verified
-WHERE missing_ids = 0 AND archived_rows >= hot_rows
-  AND event_date < CAST(TIMESTAMPTZ '{NIGHTLY_AS_OF}' AT TIME ZONE 'UTC' AS DATE) - 30"""
-
-ARCHIVE_TRANSACTIONS_SQL = "WITH " + _CANDIDATES + """
-SELECT *, strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%Y') AS year,
-       strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%m') AS month,
-       strftime(CAST(event_time AT TIME ZONE 'UTC' AS DATE), '%d') AS day
-FROM candidates
-UNION ALL
-SELECT * FROM archived_transactions a
-WHERE make_date(CAST(a.year AS INTEGER), CAST(a.month AS INTEGER), CAST(a.day AS INTEGER))
-      NOT IN (SELECT DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE) FROM candidates)"""
-

@@ -72,7 +72,17 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, cluster: S
     spark = df.sparkSession
     ordered = df.select(*_table_columns(spark, table))
     ordered = ordered.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *cluster)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    # insertInto takes the overwrite mode from the session, not from write options.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def append_rows(df: DataFrame, table: str, partition_col: str, cluster: Sequence[str] = ()) -> None:
