@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from riskline.functions.rules import (
     ALERT_THRESHOLD,
     AMOUNT_RULE_CODES,
-    BAND_FLOORS,
     BANDS,
     DEFAULT_RULES,
     MAX_SCORE,
@@ -44,11 +43,15 @@ def fraud_alerts(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFra
     return scored.filter(F.col("risk_score") >= threshold)
 
 
-def score_with_features(featured: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Stored columns of payments that already carry their seven features."""
+def score_with_features(featured: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """Stored columns (plus ``keep``) of payments that already carry their seven features.
+
+    A null international flag is scored as false but stored as null.
+    """
     scored = featured.withColumn("_intl", F.coalesce(F.col("is_international"), F.lit(False)))
     verdict = verdict_columns(rules, inputs={"is_international": F.col("_intl")})
-    return scored.withColumns(verdict).select(*SCORED_COLUMNS)
+    return scored.withColumns(verdict).select(*SCORED_COLUMNS, *keep)
 
 
 def rule_hit_counts(featured: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -132,6 +135,3 @@ def scope_comparison(batch_scored: DataFrame, event_time_scored: DataFrame, thre
         (F.col("event_time_score") >= threshold).alias("event_time_alert"),
     )
 
-
-def band_floors() -> dict[str, int]:
-    return dict(BAND_FLOORS)

@@ -70,20 +70,9 @@ payments AS (
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp", "partition", "offset") = 1
 )"""
 
-# Micro-batch features and the seven rules over them.
-_BATCH_SCORED = _TYPED + r""",
-stats AS (
-  SELECT user_id, micro_batch, avg(amount) AS avg_amount_30m, count(*) AS tx_count_5m,
-         count(*) FILTER (WHERE payment_status = 'failed') AS failed_count_5m
-  FROM payments GROUP BY user_id, micro_batch
-),
-feat AS (
-  SELECT p.*, s.avg_amount_30m, s.tx_count_5m, s.failed_count_5m,
-         country IS DISTINCT FROM 'VN' AS is_new_country,
-         COALESCE(device_id, '') LIKE '%99' AS is_new_device,
-         COALESCE(is_international, false) AS intl
-  FROM payments p JOIN stats s USING (user_id, micro_batch)
-),
+# The seven rules over a CTE {src} of feature rows (with intl the international
+# flag read as false when null): fired flags, capped score, reasons, band.
+RULE_CTES = """
 fired AS (
   SELECT *,
     COALESCE(avg_amount_30m > 0 AND amount > avg_amount_30m * 3, false) AS r1,
@@ -93,7 +82,7 @@ fired AS (
     COALESCE(is_new_country AND amount >= 300, false) AS r5,
     COALESCE(is_new_device AND amount >= 300, false) AS r6,
     COALESCE(intl AND amount >= 500, false) AS r7
-  FROM feat
+  FROM {src}
 ),
 scored AS (
   SELECT *,
@@ -117,6 +106,22 @@ banded AS (
   FROM scored
 )"""
 
+# Micro-batch features and the seven rules over them.
+_BATCH_SCORED = _TYPED + r""",
+stats AS (
+  SELECT user_id, micro_batch, avg(amount) AS avg_amount_30m, count(*) AS tx_count_5m,
+         count(*) FILTER (WHERE payment_status = 'failed') AS failed_count_5m
+  FROM payments GROUP BY user_id, micro_batch
+),
+feat AS (
+  SELECT p.*, s.avg_amount_30m, s.tx_count_5m, s.failed_count_5m,
+         country IS DISTINCT FROM 'VN' AS is_new_country,
+         COALESCE(device_id, '') LIKE '%99' AS is_new_device,
+         COALESCE(is_international, false) AS intl
+  FROM payments p JOIN stats s USING (user_id, micro_batch)
+),
+""" + RULE_CTES.format(src="feat")
+
 _SCORED_COLS = """transaction_id, event_time, user_id, device_id, country, merchant_id, amount, currency,
        payment_status, is_international, risk_score, risk_band, risk_reasons"""
 
@@ -189,8 +194,10 @@ GROUP BY b.risk_band"""
 
 # Event-time features, computed directly from their definitions with range
 # self-joins (no bucketing).
-_EVENT_TIME = _TYPED + r""",
-pe AS (SELECT *, epoch_us(event_time) AS us FROM payments),
+# Event-time features of the rows of a CTE {src}, computed directly from their
+# definitions with range self-joins (no bucketing).
+EVENT_FEATURE_CTES = """
+pe AS (SELECT *, epoch_us(event_time) AS us FROM {src}),
 vel AS (
   SELECT a.transaction_id, count(*) AS tx_count_5m,
          count(*) FILTER (WHERE b.payment_status = 'failed') AS failed_count_5m
@@ -208,9 +215,11 @@ seen AS (
       AS is_new_country,
     device_id IS NOT NULL AND row_number() OVER (PARTITION BY user_id, device_id ORDER BY event_time, transaction_id) = 1
       AS is_new_device
-  FROM payments
+  FROM {src}
 )"""
 
+_EVENT_TIME = _TYPED + ",\n" + EVENT_FEATURE_CTES.format(src="payments")
+
 ROLLING_VELOCITY_SQL = "WITH " + _EVENT_TIME + """
 SELECT p.transaction_id, p.user_id, p.event_time, v.tx_count_5m, v.failed_count_5m
 FROM payments p JOIN vel v USING (transaction_id)"""
@@ -243,44 +252,13 @@ efeat AS (
          COALESCE(p.is_international, false) AS intl
   FROM payments p JOIN vel v USING (transaction_id) JOIN base b USING (transaction_id) JOIN seen s USING (transaction_id)
 ),
-efired AS (
-  SELECT *,
-    COALESCE(avg_amount_30m > 0 AND amount > avg_amount_30m * 3, false) AS r1,
-    COALESCE(NOT COALESCE(avg_amount_30m > 0 AND amount > avg_amount_30m * 3, false) AND amount >= 2000, false) AS r2,
-    COALESCE(tx_count_5m >= 6, false) AS r3,
-    COALESCE(failed_count_5m >= 3, false) AS r4,
-    COALESCE(is_new_country AND amount >= 300, false) AS r5,
-    COALESCE(is_new_device AND amount >= 300, false) AS r6,
-    COALESCE(intl AND amount >= 500, false) AS r7
-  FROM efeat
-),
-escored AS (
-  SELECT *,
-    least(100, (CASE WHEN r1 THEN 30 ELSE 0 END) + (CASE WHEN r2 THEN 20 ELSE 0 END)
-             + (CASE WHEN r3 THEN 25 ELSE 0 END) + (CASE WHEN r4 THEN 20 ELSE 0 END)
-             + (CASE WHEN r5 THEN 15 ELSE 0 END) + (CASE WHEN r6 THEN 10 ELSE 0 END)
-             + (CASE WHEN r7 THEN 10 ELSE 0 END))::BIGINT AS risk_score,
-    '[' || array_to_string(list_filter([
-        CASE WHEN r1 THEN '"amount_spike_vs_user_baseline"' END,
-        CASE WHEN r2 THEN '"high_transaction_amount"' END,
-        CASE WHEN r3 THEN '"high_velocity_transactions"' END,
-        CASE WHEN r4 THEN '"failed_payment_burst"' END,
-        CASE WHEN r5 THEN '"new_country_with_nontrivial_amount"' END,
-        CASE WHEN r6 THEN '"new_device_with_nontrivial_amount"' END,
-        CASE WHEN r7 THEN '"international_payment_risk"' END], lambda x: x IS NOT NULL), ', ') || ']' AS risk_reasons
-  FROM efired
-),
-ebanded AS (
-  SELECT *, CASE WHEN risk_score >= 85 THEN 'critical' WHEN risk_score >= 70 THEN 'high'
-                 WHEN risk_score >= 40 THEN 'medium' ELSE 'low' END AS risk_band
-  FROM escored
-)"""
+""" + RULE_CTES.format(src="efeat")
 
 EVENT_TIME_SCORING_SQL = "WITH " + _EVENT_TIME_SCORED + f"""
-SELECT {_SCORED_COLS} FROM ebanded"""
+SELECT {_SCORED_COLS} FROM banded"""
 
 EVENT_TIME_ALERTS_SQL = "WITH " + _EVENT_TIME_SCORED + f"""
-SELECT {_SCORED_COLS} FROM ebanded WHERE risk_score >= 75"""
+SELECT {_SCORED_COLS} FROM banded WHERE risk_score >= 75"""
 
 # Watermark of each hourly micro-batch and the fate of each record.
 ARRIVAL_CTES = _TYPED + r""",

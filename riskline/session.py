@@ -46,3 +46,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/riskline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_to_executors(spark: SparkSession) -> str:
+    """Make this package importable by executor Python workers.
+
+    Zips the installed package into the shared checkpoint folder and adds it
+    with ``addPyFile`` (once per application).  Deployments that install the
+    package on every node, or pass it with ``--py-files``, do not need this.
+    """
+    import os
+    import zipfile
+
+    import riskline
+
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_riskline_shipped", None)
+    if shipped:
+        return shipped
+    folder = work_folder(spark, "package")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    package_dir = os.path.dirname(riskline.__file__)
+    archive = os.path.join(local, "riskline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._riskline_shipped = archive
+    return archive

@@ -1,0 +1,254 @@
+"""Event-time user features on the payment stream, kept across micro-batches.
+
+Streams cannot use ``OVER`` windows, so the features are kept in per-user
+state with ``applyInPandasWithState``:
+
+* admitted payments wait in a buffer until the watermark passes their event
+  time; every payment admitted later has a later event time (it was not
+  late), so the released ones can be processed in event-time order once and
+  for all;
+* released payments get their rolling counts and means from the user's last
+  thirty minutes of history plus the other released rows, first-seen flags
+  from the user's seen countries and devices, and the failure streak from the
+  streak carried in state;
+* history older than thirty minutes before the watermark is dropped, so the
+  state of a user is bounded by thirty minutes of payments plus the buffer
+  and the distinct values seen.
+
+The per-user function only handles the rows of one user in one micro-batch;
+the grouping, state storage and checkpointing are Spark's.  Results are the
+same for any split of the stream into micro-batches, and equal the batch
+event-time features over the admitted payments.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from riskline.functions.timeutil import utc_date
+from riskline.operators.features import BASELINE_SECONDS, FAILED_STATUS, VELOCITY_SECONDS
+from riskline.operators.scoring import fraud_alerts, score_with_features
+from riskline.schemas import PAYMENT_FIELDS, SCORED_COLUMNS
+from riskline.streaming.scorer import WATERMARK_DELAY, batch_name, run_id, write_batch_partitions
+
+FEATURE_COLUMNS = ("tx_count_5m", "failed_count_5m", "avg_amount_30m", "is_new_country", "is_new_device",
+                   "failure_streak")
+FEATURE_OUTPUT = ("transaction_id", "user_id", "event_time") + FEATURE_COLUMNS
+
+OUTPUT_SCHEMA = (
+    "transaction_id STRING, event_time TIMESTAMP, user_id STRING, device_id STRING, country STRING, "
+    "merchant_id STRING, amount DOUBLE, currency STRING, payment_status STRING, is_international BOOLEAN, "
+    "arrival_time TIMESTAMP, tx_count_5m BIGINT, failed_count_5m BIGINT, avg_amount_30m DOUBLE, "
+    "is_new_country BOOLEAN, is_new_device BOOLEAN, failure_streak BIGINT"
+)
+STATE_SCHEMA = "buffer BINARY, history BINARY, countries STRING, devices STRING, streak BIGINT"
+
+_ROW_COLUMNS = list(PAYMENT_FIELDS) + ["arrival_time"]
+_HISTORY_COLUMNS = ["_us", "_failed", "amount"]
+
+
+def _to_bytes(pdf: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(pdf, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(data: bytes | None, columns: list[str]) -> pd.DataFrame:
+    if not data:
+        return pd.DataFrame(columns=columns)
+    return pa.ipc.open_stream(data).read_all().to_pandas()
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    values = pd.to_datetime(ts, utc=True)
+    return values.astype("int64").to_numpy() // 1000
+
+
+def _window_sums(all_us: np.ndarray, values: np.ndarray, at_us: np.ndarray, span_us: int) -> np.ndarray:
+    """Sum of ``values`` over rows with time in [t - span, t] for each t in ``at_us``."""
+    prefix = np.concatenate([[0.0], np.cumsum(values, dtype="float64")])
+    hi = np.searchsorted(all_us, at_us, side="right")
+    lo = np.searchsorted(all_us, at_us - span_us, side="left")
+    return prefix[hi] - prefix[lo]
+
+
+def release(buffer: pd.DataFrame, history: pd.DataFrame, countries: set, devices: set, streak: int,
+            watermark_us: int | None, velocity_s: int = VELOCITY_SECONDS, baseline_s: int = BASELINE_SECONDS):
+    """Release buffered rows at or before the watermark (all when it is None) with their features.
+
+    Returns the released rows with features, the rows still buffered, the new
+    history, the updated seen sets and the streak after the last release.
+    """
+    us = _micros(buffer["event_time"]) if len(buffer) else np.array([], dtype="int64")
+    due = np.ones(len(buffer), dtype=bool) if watermark_us is None else us <= watermark_us
+    ready = buffer[due].assign(_us=us[due]).sort_values(["_us", "transaction_id"], kind="mergesort")
+    waiting = buffer[~due]
+    if ready.empty:
+        return ready, waiting, history, countries, devices, streak
+
+    ready["_failed"] = (ready["payment_status"] == FAILED_STATUS).fillna(False).astype(bool)
+    combined = pd.concat([history[_HISTORY_COLUMNS], ready[_HISTORY_COLUMNS]], ignore_index=True)
+    combined = combined.sort_values("_us", kind="mergesort")
+    all_us = combined["_us"].to_numpy(dtype="int64")
+    at_us = ready["_us"].to_numpy(dtype="int64")
+    ones = np.ones(len(combined))
+    failed = combined["_failed"].to_numpy(dtype="float64")
+    amount = pd.to_numeric(combined["amount"], errors="coerce").to_numpy(dtype="float64")
+    has_amount = ~np.isnan(amount)
+    ready["tx_count_5m"] = _window_sums(all_us, ones, at_us, velocity_s * 1_000_000).astype("int64")
+    ready["failed_count_5m"] = _window_sums(all_us, failed, at_us, velocity_s * 1_000_000).astype("int64")
+    total = _window_sums(all_us, np.where(has_amount, amount, 0.0), at_us, baseline_s * 1_000_000)
+    count = _window_sums(all_us, has_amount.astype("float64"), at_us, baseline_s * 1_000_000)
+    ready["avg_amount_30m"] = np.where(count > 0, total / np.where(count > 0, count, 1), np.nan)
+
+    new_country, new_device, streaks = [], [], []
+    for country, device, is_failed in zip(ready["country"], ready["device_id"], ready["_failed"]):
+        has_country, has_device = isinstance(country, str), isinstance(device, str)
+        new_country.append(has_country and country not in countries)
+        if has_country:
+            countries.add(country)
+        new_device.append(has_device and device not in devices)
+        if has_device:
+            devices.add(device)
+        streak = streak + 1 if is_failed else 0
+        streaks.append(streak)
+    ready["is_new_country"] = new_country
+    ready["is_new_device"] = new_device
+    ready["failure_streak"] = np.array(streaks, dtype="int64")
+
+    horizon = (watermark_us if watermark_us is not None else int(all_us.max())) - baseline_s * 1_000_000
+    history = combined[combined["_us"] >= horizon].reset_index(drop=True)
+    return ready, waiting, history, countries, devices, streak
+
+
+def _output(ready: pd.DataFrame) -> pd.DataFrame:
+    out = ready[_ROW_COLUMNS + list(FEATURE_COLUMNS)].copy()
+    out["avg_amount_30m"] = out["avg_amount_30m"].astype("float64")
+    return out
+
+
+def update_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The per-user state function for ``applyInPandasWithState``."""
+    if state.exists:
+        buf_bytes, hist_bytes, countries_json, devices_json, streak = state.get
+        buffer = _from_bytes(buf_bytes, _ROW_COLUMNS)
+        history = _from_bytes(hist_bytes, _HISTORY_COLUMNS)
+        countries, devices = set(json.loads(countries_json)), set(json.loads(devices_json))
+    else:
+        buffer, history, countries, devices, streak = (
+            pd.DataFrame(columns=_ROW_COLUMNS), pd.DataFrame(columns=_HISTORY_COLUMNS), set(), set(), 0
+        )
+    arrived = [pdf[_ROW_COLUMNS] for pdf in batches]
+    if arrived:
+        buffer = pd.concat([buffer] + arrived, ignore_index=True) if len(buffer) else pd.concat(arrived, ignore_index=True)
+
+    watermark_ms = state.getCurrentWatermarkMs()
+    ready, buffer, history, countries, devices, streak = release(
+        buffer, history, countries, devices, int(streak), watermark_ms * 1000
+    )
+    state.update((
+        _to_bytes(buffer) if len(buffer) else None,
+        _to_bytes(history) if len(history) else None,
+        json.dumps(sorted(countries)),
+        json.dumps(sorted(devices)),
+        int(streak),
+    ))
+    if len(buffer):
+        earliest_ms = -(-int(_micros(buffer["event_time"]).min()) // 1000)
+        state.setTimeoutTimestamp(max(earliest_ms - 1, watermark_ms))
+    if len(ready):
+        yield _output(ready)
+
+
+def user_features(admitted: DataFrame) -> DataFrame:
+    """Released payments with their event-time features (append mode)."""
+    return admitted.groupBy("user_id").applyInPandasWithState(
+        update_user, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+class FeatureBatchWriter:
+    """``foreachBatch`` handler: write the released features, score them, write scored rows and alerts."""
+
+    def __init__(self, features_path: str, scored_path: str, alerts_path: str, run: str):
+        self.features_path = features_path
+        self.scored_path = scored_path
+        self.alerts_path = alerts_path
+        self.run = run
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_feature_batch(batch, batch_name(self.run, batch_id), self.features_path, self.scored_path,
+                            self.alerts_path)
+
+
+def write_feature_batch(batch: DataFrame, name: str, features_path: str, scored_path: str, alerts_path: str) -> None:
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        tagged = batch.withColumn("event_date", utc_date(F.col("event_time"))).withColumn("batch", F.lit(name))
+        write_batch_partitions(tagged.select(*FEATURE_OUTPUT, "event_date", "batch"), features_path)
+        scored = score_with_features(tagged, keep=("event_date", "batch")).persist()
+        try:
+            write_batch_partitions(scored, scored_path)
+            write_batch_partitions(fraud_alerts(scored), alerts_path)
+        finally:
+            scored.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def start_event_time_scoring(admitted: DataFrame, features_path: str, scored_path: str, alerts_path: str,
+                             checkpoint: str, trigger: Mapping[str, object] | None = None,
+                             delay: str = WATERMARK_DELAY) -> StreamingQuery:
+    """Start the event-time scorer over a stream of admitted payments.
+
+    The input is the output of the admission stream; it is already
+    deduplicated and free of late rows, and its results do not depend on how
+    it is cut into micro-batches, so it may run with large triggers.
+    """
+    features = user_features(admitted.select(*_ROW_COLUMNS).withWatermark("event_time", delay))
+    writer = features.writeStream.foreachBatch(
+        FeatureBatchWriter(features_path, scored_path, alerts_path, run_id(checkpoint))
+    ).option("checkpointLocation", checkpoint).outputMode("append")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def _flush_user(key: tuple, pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in pdfs:
+        for row in pdf.itertuples(index=False):
+            buffer = _from_bytes(row.buffer, _ROW_COLUMNS)
+            history = _from_bytes(row.history, _HISTORY_COLUMNS)
+            ready, *_ = release(buffer, history, set(json.loads(row.countries)), set(json.loads(row.devices)),
+                                int(row.streak), None)
+            if len(ready):
+                yield _output(ready)
+
+
+def flush(spark: SparkSession, query: StreamingQuery, features_path: str, scored_path: str, alerts_path: str,
+          checkpoint: str) -> None:
+    """Release every payment still buffered after the stream has ended.
+
+    Reads the per-user state from the checkpoint with the state data source
+    and releases all buffered rows as if the watermark had passed them,
+    writing them like any micro-batch.  Run it only once the query has stopped.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    users = state.select(F.col("key.user_id").alias("user_id"), "value.groupState.*").filter(F.col("buffer").isNotNull())
+    released = users.groupBy("user_id").applyInPandas(_flush_user, OUTPUT_SCHEMA)
+    last = query.lastProgress["batchId"] if query.lastProgress else -1
+    write_feature_batch(released, batch_name(run_id(checkpoint), int(last) + 1) + "-flush", features_path,
+                        scored_path, alerts_path)
