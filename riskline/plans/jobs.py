@@ -24,6 +24,7 @@ from riskline.plans.catalog import (
     USER_DAILY_PROFILES,
     load,
     scratch_database,
+    table_path,
 )
 from riskline.schemas import PROFILE_COLUMNS, SCORED_COLUMNS
 from riskline.session import work_folder
@@ -38,8 +39,52 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, PAYMENT_MESSAGES)
 
 
+# Staged payment tables already written in this process, by input table and its files.
+_STAGED: dict[tuple[str, str], str] = {}
+
+
+def _input_signature(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of a table's files, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return ""
+    files = fs.listFiles(hadoop_path, True)
+    parts = []
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def stage_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated typed payments, written once as a Parquet table in the shared folder.
+
+    Every feature computation reads its payments two to four times (the rows
+    themselves and their per-user aggregates); staging them parses each JSON
+    body once, lets every branch read only the columns it needs, and cuts
+    the lineage so a lost executor never forces a re-parse.  The staged table
+    is reused while the topic table's files are unchanged.
+    """
+    source = table_path(tables_dir, PAYMENT_MESSAGES)
+    key = (source, _input_signature(spark, source))
+    path = _STAGED.get(key)
+    if path is None or not _exists(spark, path):
+        path = work_folder(spark, "payments-stage")
+        ingest.payments_from_records(_records(spark, tables_dir)).write.parquet(path)
+        _STAGED[key] = path
+    return spark.read.parquet(path)
+
+
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.payments_from_records(_records(spark, tables_dir))
+    return stage_payments(spark, tables_dir)
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
