@@ -24,20 +24,20 @@ def _body(tid, ts, user="u1", amount=10.0, status="success", country="VN"):
                        "currency": "USD", "payment_status": status, "is_international": "false"}).encode()
 
 
-def _write_batches(spark, batches):
+def _write_batches(spark, batches, folder=None, first=0):
     """One Parquet file per micro-batch, modification times in batch order."""
-    folder = work_folder(spark, "stream-test-input")
+    folder = folder or work_folder(spark, "stream-test-input")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
-    offset = 0
-    for i, batch in enumerate(batches):
+    offset = first * 100
+    for i, batch in enumerate(batches, start=first):
         rows = []
         for tid, ts, extra in batch:
             rows.append((None, _body(tid, ts, **extra), "payments_raw", 0, offset, ts + dt.timedelta(seconds=1), 1))
             offset += 1
-        path = f"{folder}/b{i:03d}"
+        path = f"{folder}/batch={i:03d}"
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(path)
-        for name in os.listdir(f"{local}/b{i:03d}"):
-            full = f"{local}/b{i:03d}/{name}"
+        for name in os.listdir(f"{local}/batch={i:03d}"):
+            full = f"{local}/batch={i:03d}/{name}"
             os.utime(full, (1_600_000_000 + i, 1_600_000_000 + i))
     return folder
 
@@ -62,25 +62,32 @@ DEDUP_BATCHES = [
 ]
 
 
-def _admit(session, folder, bounded, triggers):
-    out = work_folder(session, "admitted")
-    for trigger in triggers:
-        source = read_record_stream(session, format="parquet", path=folder, options={"maxFilesPerTrigger": "1"})
-        q = scorer.start_admission(source, out, out + "_checkpoint", trigger=trigger, bounded=bounded)
-        q.awaitTermination()
-    return sorted(r["transaction_id"] for r in session.read.schema(scorer.ADMITTED_SCHEMA).parquet(out).collect())
+def _admit(session, folder, bounded, out=None):
+    out = out or work_folder(session, "admitted")
+    source = read_record_stream(session, format="parquet", path=folder,
+                                options={"maxFilesPerTrigger": "1"}).drop("batch")
+    q = scorer.start_admission(source, out, out + "_checkpoint", trigger={"availableNow": True}, bounded=bounded)
+    q.awaitTermination()
+    return out, sorted(r["transaction_id"] for r in session.read.schema(scorer.ADMITTED_SCHEMA).parquet(out).collect())
 
 
-def test_admission_drops_late_rows_and_repeats_across_a_restart(stream_spark):
+def test_admission_drops_late_rows_and_repeats(stream_spark):
     folder = _write_batches(stream_spark, DEDUP_BATCHES)
-    assert _admit(stream_spark, folder, False, [{"availableNow": True}]) == ["a", "b", "c", "d", "e"]
-    # Stopped after the first micro-batch and resumed from the checkpoint: same result.
-    assert _admit(stream_spark, folder, False, [{"once": True}, {"availableNow": True}]) == ["a", "b", "c", "d", "e"]
+    assert _admit(stream_spark, folder, False)[1] == ["a", "b", "c", "d", "e"]
+
+
+def test_admission_resumes_from_its_checkpoint(stream_spark):
+    # The stream stops after two micro-batches; three more arrive and it resumes.
+    folder = _write_batches(stream_spark, DEDUP_BATCHES[:2])
+    out, first = _admit(stream_spark, folder, False)
+    assert first == ["a", "b", "c"]
+    _write_batches(stream_spark, DEDUP_BATCHES[2:], folder=folder, first=2)
+    assert _admit(stream_spark, folder, False, out=out)[1] == ["a", "b", "c", "d", "e"]
 
 
 def test_bounded_admission_forgets_old_ids(stream_spark):
     folder = _write_batches(stream_spark, DEDUP_BATCHES)
-    assert _admit(stream_spark, folder, True, [{"availableNow": True}]) == ["a", "a", "b", "c", "d", "e"]
+    assert _admit(stream_spark, folder, True)[1] == ["a", "a", "b", "c", "d", "e"]
 
 
 def test_replayed_micro_batch_replaces_its_rows(stream_spark, spark):
@@ -119,7 +126,7 @@ def test_stateful_features_equal_batch_features_for_any_split(stream_spark, spar
         root = work_folder(spark, "features-test")
         admitted_path = root + "/admitted"
         source = read_record_stream(stream_spark, format="parquet", path=folder,
-                                    options={"maxFilesPerTrigger": files_per_batch})
+                                    options={"maxFilesPerTrigger": files_per_batch}).drop("batch")
         scorer.start_admission(source, admitted_path, root + "/ck1", trigger={"availableNow": True}).awaitTermination()
         session = stream_spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", "2")
