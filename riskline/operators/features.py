@@ -11,12 +11,14 @@ Two feature scopes exist:
 
 Per-user work is never given to one task per user.  Micro-batch aggregates
 are a partial (map-side) aggregation joined back on (user, micro-batch);
-rolling windows run per (user, time bucket) with the tail of the previous
-bucket copied in as context; first-seen flags come from a partial
-aggregation whose winners are joined back on the unique payment id; failure
-streaks carry a run across buckets through a small per-bucket summary.  A
-user holding a third of all rows is therefore spread over many tasks, and
-adaptive execution splits any join partition that is still too large.
+rolling windows are cut at minute boundaries into a head, a middle of whole
+minutes and a tail, each a direct sum over at most one user-minute of rows;
+first-seen flags come from a partial aggregation whose winners are joined
+back on the unique payment id; failure streaks are counted per user-minute
+and carried across minutes through a small per-minute summary.  A user
+holding a third of all rows is therefore spread over as many tasks as it has
+active minutes, and adaptive execution splits any join partition that is
+still too large.
 """
 
 from __future__ import annotations
@@ -34,9 +36,8 @@ FAILED_STATUS = "failed"
 DEFAULT_TRIGGER_SECONDS = 3600
 VELOCITY_SECONDS = 5 * 60
 BASELINE_SECONDS = 30 * 60
-# Rolling windows are computed per (user, bucket); a bucket must be at least
-# as long as the longest look-back.
-DEFAULT_BUCKET_SECONDS = 3600
+# Event-time work is done per (user, bucket); runs and windows cross buckets.
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def is_failed(status: Column) -> Column:
@@ -125,22 +126,93 @@ def feature_projection(df: DataFrame) -> DataFrame:
 # Event-time features
 
 
-def _bucketed(payments: DataFrame, bucket_seconds: int, lookback_seconds: int) -> DataFrame:
-    """Each payment in its own (user, bucket), plus a context copy in the next
-    bucket when it lies within ``lookback_seconds`` of that bucket's start."""
-    if lookback_seconds > bucket_seconds:
-        raise ValueError("the bucket must be at least as long as the look-back")
+def _rolling_terms(payments: DataFrame, lookbacks: dict[str, int], bucket_seconds: int) -> DataFrame:
+    """Per payment id, window sums of count, failures, amount and amount count for each look-back.
+
+    A window ``[t - L, t]`` of a user's rows is cut at minute (bucket)
+    boundaries into three direct sums:
+
+    * head: rows of ``t``'s own bucket up to ``t`` (a running sum over the
+      bucket, peers at the same instant included);
+    * middle: the whole buckets strictly between, from a per-(user, bucket)
+      aggregate and a window over bucket numbers;
+    * tail: rows of the bucket holding ``t - L`` from ``t - L`` on, read at a
+      probe row placed at ``t - L`` in that bucket.
+
+    The largest group any task sorts is one user's rows of one bucket, so a
+    user holding a third of all rows is spread over as many tasks as it has
+    active buckets.  All sums are direct (no differences of prefix sums), so
+    doubles keep full precision.
+    """
     step = bucket_seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(F.col("event_time"))
-    own = payments.withColumn("_micros", micros).withColumn("_bucket", F.floor(F.col("_micros") / step))
-    primary = own.withColumn("_primary", F.lit(True))
-    reach = F.floor((F.col("_micros") + F.lit(lookback_seconds * MICROS_PER_SECOND)) / step)
-    context = (
-        own.filter(reach > F.col("_bucket"))
-        .withColumn("_bucket", F.col("_bucket") + 1)
-        .withColumn("_primary", F.lit(False))
+    for name, lookback in lookbacks.items():
+        if lookback % bucket_seconds:
+            raise ValueError(f"look-back {name} must be a whole number of buckets")
+    amount = F.col("amount")
+    values = {
+        "_n": F.lit(1).cast("long"),
+        "_f": is_failed(F.col("payment_status")).cast("long"),
+        "_s": F.when(amount.isNotNull(), amount).otherwise(F.lit(0.0)),
+        "_c": amount.isNotNull().cast("long"),
+    }
+    narrow = payments.select(
+        "transaction_id", "user_id", F.unix_micros(F.col("event_time")).alias("_us"), *[v.alias(k) for k, v in values.items()]
+    )
+    data = narrow.withColumn("_kind", F.lit("head"))
+    zeros = [F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_f"),
+             F.lit(0.0).alias("_s"), F.lit(0).cast("long").alias("_c")]
+    rows = data
+    for name, lookback in lookbacks.items():
+        probe = narrow.select(
+            "transaction_id", "user_id", (F.col("_us") - F.lit(lookback * MICROS_PER_SECOND)).alias("_us"), *zeros,
+            F.lit(name).alias("_kind"),
+        )
+        rows = rows.unionByName(probe)
+    rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(step)))
+
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("_us")
+    head = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
+    tail = in_bucket.rangeBetween(0, Window.unboundedFollowing)
+    is_head = F.col("_kind") == F.lit("head")
+    summed = rows.select(
+        "transaction_id", "user_id", "_bucket", "_kind",
+        *[F.when(is_head, F.sum(k).over(head)).otherwise(F.sum(k).over(tail)).alias(k) for k in values],
+    )
+
+    per_bucket = data.withColumn("_bucket", F.floor(F.col("_us") / F.lit(step))).groupBy("user_id", "_bucket").agg(
+        *[F.sum(k).alias(k) for k in values]
+    )
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    middles = []
+    for name, lookback in lookbacks.items():
+        span = lookback // bucket_seconds
+        frame = by_bucket.rangeBetween(-(span - 1), -1) if span > 1 else None
+        middles += [
+            (F.coalesce(F.sum(k).over(frame), F.lit(0)) if frame is not None else F.lit(0)).alias(f"{name}_mid{k}")
+            for k in values
+        ]
+    middle = per_bucket.select("user_id", "_bucket", *middles)
+
+    heads = summed.filter(is_head).join(middle, ["user_id", "_bucket"], "left").select(
+        "transaction_id", *[F.col(k).alias(f"head{k}") for k in values],
+        *[F.col(f"{name}_mid{k}") for name in lookbacks for k in values],
+    )
+    out = heads
+    for name in lookbacks:
+        tails = summed.filter(F.col("_kind") == F.lit(name)).select(
+            "transaction_id", *[F.col(k).alias(f"{name}_tail{k}") for k in values]
+        )
+        out = out.join(tails, "transaction_id", "left")
+    return out.select(
+        "transaction_id",
+        *[
+            (F.col(f"head{k}") + F.col(f"{name}_mid{k}") + F.coalesce(F.col(f"{name}_tail{k}"), F.lit(0))).alias(
+                f"{name}{k}"
+            )
+            for name in lookbacks
+            for k in values
+        ],
     )
-    return primary.unionByName(context)
 
 
 def with_rolling_features(payments: DataFrame, velocity_seconds: int = VELOCITY_SECONDS,
@@ -151,19 +223,20 @@ def with_rolling_features(payments: DataFrame, velocity_seconds: int = VELOCITY_
     ``tx_count_5m`` and ``failed_count_5m`` count the user's payments in
     ``[t - velocity, t]``; ``avg_amount_30m`` is the mean non-null amount in
     ``[t - baseline, t]``.  Both ends are inclusive at microsecond precision
-    and the payment itself counts.  Both frames share one shuffle and sort.
+    and the payment itself counts.  See ``_rolling_terms`` for how the
+    windows are cut so that no task holds more than one user-minute.
     """
-    rows = _bucketed(payments, bucket_seconds, max(velocity_seconds, baseline_seconds))
-    part = Window.partitionBy("user_id", "_bucket").orderBy("_micros")
-    velocity = part.rangeBetween(-velocity_seconds * MICROS_PER_SECOND, 0)
-    baseline = part.rangeBetween(-baseline_seconds * MICROS_PER_SECOND, 0)
-    failed = is_failed(F.col("payment_status")).cast("long")
-    return (
-        rows.withColumn("tx_count_5m", F.count(F.lit(1)).over(velocity))
-        .withColumn("failed_count_5m", F.coalesce(F.sum(failed).over(velocity), F.lit(0)).cast("long"))
-        .withColumn("avg_amount_30m", F.avg("amount").over(baseline))
-        .filter(F.col("_primary"))
-        .drop("_micros", "_bucket", "_primary")
+    terms = _rolling_terms(payments, {"_v": velocity_seconds, "_b": baseline_seconds}, bucket_seconds)
+    avg = F.when(F.col("_b_c") > 0, F.col("_b_s") / F.col("_b_c"))
+    return payments.join(
+        terms.select(
+            "transaction_id",
+            F.col("_v_n").alias("tx_count_5m"),
+            F.col("_v_f").alias("failed_count_5m"),
+            avg.alias("avg_amount_30m"),
+        ),
+        "transaction_id",
+        "left",
     )
 
 

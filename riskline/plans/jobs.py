@@ -27,7 +27,7 @@ from riskline.plans.catalog import (
     table_path,
 )
 from riskline.schemas import PROFILE_COLUMNS, SCORED_COLUMNS
-from riskline.session import work_folder
+from riskline.session import checkpoint_root, work_folder
 from riskline.sources import tables, topic
 
 
@@ -411,6 +411,7 @@ def repair_scored_table(spark: SparkSession, table: str) -> DataFrame:
     folder before the overwrite, since a table cannot be rewritten from a
     plan that still reads it.
     """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     hot = tables.read_scored(spark, table)
     days = lifecycle.days_with_repeated_ids(hot)
     affected = hot.join(days, "event_date", "left_semi")
@@ -494,6 +495,7 @@ def upsert_profiles(spark: SparkSession, new_profiles: DataFrame, profiles_table
 
     Returns the number of rows written.
     """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     staged = new_profiles.select(*PROFILE_COLUMNS).checkpoint(eager=True)
     written = staged.count()
     if written:
@@ -509,6 +511,7 @@ def expire_partitions(spark: SparkSession, hot_table: str, archive: DataFrame, a
     checkpointed before the drop so the returned rows describe what was
     removed, not the table after removal.
     """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     as_of = as_of or _now()
     hot = tables.read_scored(spark, hot_table)
     verified = lifecycle.verify_archive(hot, archive, lifecycle.archive_cutoff(as_of))
@@ -542,6 +545,7 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
     are rolled up from the archive days just written, so they describe
     exactly what the archive holds.
     """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     as_of = as_utc(as_of or _now())
     hot = tables.read_scored(spark, hot_table)
     rows = lifecycle.with_archive_partitions(lifecycle.archive_candidates(hot, as_of))

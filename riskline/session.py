@@ -48,13 +48,26 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/riskline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to a path on the cluster's file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hadoop_path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_to_executors(spark: SparkSession) -> str:
     """Make this package importable by executor Python workers.
 
-    Zips the installed package into the shared checkpoint folder and adds it
-    with ``addPyFile`` (once per application).  Deployments that install the
+    Zips the package into the shared checkpoint folder and adds it with
+    ``addPyFile`` (once per application).  Deployments that install the
     package on every node, or pass it with ``--py-files``, do not need this.
     """
+    import io
     import os
     import zipfile
 
@@ -64,17 +77,16 @@ def ship_to_executors(spark: SparkSession) -> str:
     shipped = getattr(sc, "_riskline_shipped", None)
     if shipped:
         return shipped
-    folder = work_folder(spark, "package")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
     package_dir = os.path.dirname(riskline.__file__)
-    archive = os.path.join(local, "riskline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{work_folder(spark, 'package')}/riskline.zip"
+    _write_shared_file(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     sc._riskline_shipped = archive
     return archive

@@ -68,7 +68,7 @@ def test_event_time_features_match_brute_force_for_any_bucket(spark):
     rows = _payments()
     want = _brute(rows)
     df = spark.createDataFrame(rows, SCHEMA)
-    for bucket in (1800, 3600, 7200):
+    for bucket in (60, 100, 300):
         got = features.with_failure_streaks(
             features.with_event_time_features(df, bucket_seconds=bucket), bucket_seconds=bucket
         ).collect()
