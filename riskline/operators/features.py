@@ -170,9 +170,13 @@ def _rolling_terms(payments: DataFrame, lookbacks: dict[str, int], bucket_second
         rows = rows.unionByName(probe)
     rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(step)))
 
-    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("_us")
-    head = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
-    tail = in_bucket.rangeBetween(0, Window.unboundedFollowing)
+    # Both frames grow from the start of their ordering, which Spark computes
+    # in one pass; the tail runs over descending time instead of using an
+    # unbounded-following frame, which is recomputed row by row.
+    head = Window.partitionBy("user_id", "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    tail = Window.partitionBy("user_id", "_bucket").orderBy(F.col("_us").desc()).rangeBetween(
+        Window.unboundedPreceding, 0
+    )
     is_head = F.col("_kind") == F.lit("head")
     summed = rows.select(
         "transaction_id", "user_id", "_bucket", "_kind",
@@ -193,26 +197,17 @@ def _rolling_terms(payments: DataFrame, lookbacks: dict[str, int], bucket_second
         ]
     middle = per_bucket.select("user_id", "_bucket", *middles)
 
-    heads = summed.filter(is_head).join(middle, ["user_id", "_bucket"], "left").select(
-        "transaction_id", *[F.col(k).alias(f"head{k}") for k in values],
-        *[F.col(f"{name}_mid{k}") for name in lookbacks for k in values],
-    )
-    out = heads
+    # The windowed rows are already partitioned by (user, bucket), so joining
+    # the small middle table moves only the middle table.  Each payment's
+    # head row and probe rows are then summed by id in one aggregation.
+    joined = summed.join(middle, ["user_id", "_bucket"], "left")
+    terms = []
     for name in lookbacks:
-        tails = summed.filter(F.col("_kind") == F.lit(name)).select(
-            "transaction_id", *[F.col(k).alias(f"{name}_tail{k}") for k in values]
-        )
-        out = out.join(tails, "transaction_id", "left")
-    return out.select(
-        "transaction_id",
-        *[
-            (F.col(f"head{k}") + F.col(f"{name}_mid{k}") + F.coalesce(F.col(f"{name}_tail{k}"), F.lit(0))).alias(
-                f"{name}{k}"
-            )
-            for name in lookbacks
-            for k in values
-        ],
-    )
+        for k in values:
+            head_part = F.when(is_head, F.col(k) + F.coalesce(F.col(f"{name}_mid{k}"), F.lit(0)))
+            tail_part = F.when(F.col("_kind") == F.lit(name), F.col(k))
+            terms.append(F.sum(F.coalesce(head_part, tail_part, F.lit(0))).alias(f"{name}{k}"))
+    return joined.groupBy("transaction_id").agg(*terms)
 
 
 def with_rolling_features(payments: DataFrame, velocity_seconds: int = VELOCITY_SECONDS,

@@ -32,14 +32,17 @@ def parse_payments(records: DataFrame, keep_value: bool = False) -> DataFrame:
     body through for steps that need it.
     """
     extra = ["value"] if keep_value else []
-    decoded = records.select(*RECORD_POSITION, *extra, parse_body(body_text(F.col("value"))).alias("_body"))
-    return decoded.select(*RECORD_POSITION, *extra, *[F.col(f"_body.{f}").alias(f) for f in PAYMENT_FIELDS])
+    # Decoding through a one-row generator keeps later filters on the parsed
+    # fields above it, so each body is parsed exactly once per record.
+    return records.select(*RECORD_POSITION, *extra, F.inline(F.array(parse_body(body_text(F.col("value"))))))
 
 
 def normalize_payments(parsed: DataFrame) -> DataFrame:
     """Give the parsed fields their types; no row is dropped and text is not trimmed."""
     passthrough = [c for c in parsed.columns if c not in PAYMENT_FIELDS]
-    return parsed.select(*passthrough, *typed_payment_columns())
+    # Typed through a one-row generator too, so a validity filter on the typed
+    # fields is not pushed below it and evaluated a second time.
+    return parsed.select(*passthrough, F.inline(F.array(F.struct(*typed_payment_columns()))))
 
 
 def valid_payments(typed: DataFrame) -> DataFrame:
@@ -61,14 +64,13 @@ def rejected_messages(records: DataFrame) -> DataFrame:
     decoded = records.select(
         *RECORD_POSITION,
         "value",
-        is_json_object(text).alias("_is_object"),
-        parse_body(text).alias("_body"),
+        F.inline(F.array(F.struct(is_json_object(text).alias("_is_object"), parse_body(text).alias("_body")))),
     )
     typed = decoded.select(
         *RECORD_POSITION,
         "value",
         "_is_object",
-        *typed_payment_columns("_body."),
+        F.inline(F.array(F.struct(*typed_payment_columns("_body.")))),
     )
     reason = (
         F.when(~F.col("_is_object"), F.lit(UNREADABLE))

@@ -36,7 +36,17 @@ def _now() -> dt.datetime:
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, PAYMENT_MESSAGES)
+    """Topic records, spread over all cores when the table has fewer splits than that.
+
+    Parsing JSON bodies is the heaviest step per record; a table written as a
+    few large row groups would otherwise be parsed by a few tasks.  Large
+    multi-file tables already have more splits than cores and are read as is.
+    """
+    records = load(spark, tables_dir, PAYMENT_MESSAGES)
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
+    return records
 
 
 # Staged payment tables already written in this process, by input table and its files.
