@@ -109,6 +109,12 @@ def monitoring_report(scored: DataFrame, as_of: dt.datetime | str, hours: float
     Call ``unpersist`` on ``report["snapshot"]`` when done.
     """
     snapshot = latest_transactions(recent_transactions(scored, as_of, hours), cap).persist()
+    return monitoring_views(snapshot, high_risk, top_k, recent_k)
+
+
+def monitoring_views(snapshot: DataFrame, high_risk: int = HIGH_RISK, top_k: int = TOP_COUNTRIES,
+                     recent_k: int = RECENT_HIGH_RISK_ROWS) -> dict[str, DataFrame]:
+    """The four monitoring results over an already materialized snapshot."""
     return {
         "snapshot": snapshot,
         "kpis": risk_kpis(snapshot, high_risk),
@@ -116,3 +122,42 @@ def monitoring_report(scored: DataFrame, as_of: dt.datetime | str, hours: float
         "top_countries": top_risk_countries(snapshot, top_k),
         "recent_high_risk": recent_high_risk(snapshot, high_risk, recent_k),
     }
+
+
+def merchant_risk_daily(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Per merchant and UTC day: payments, alerts, mean score, and shares of failed and international payments.
+
+    Merchants are heavily skewed; every aggregate combines partially before
+    the shuffle, so a merchant with most of the traffic costs one row per
+    task, not one task.
+    """
+    return scored.groupBy("merchant_id", utc_date(F.col("event_time")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("risk_score") >= threshold).alias("alerts"),
+        F.avg("risk_score").alias("avg_risk_score"),
+        F.avg(F.coalesce(F.col("payment_status") == F.lit("failed"), F.lit(False)).cast("double")).alias("failed_share"),
+        F.avg(F.coalesce(F.col("is_international"), F.lit(False)).cast("double")).alias("international_share"),
+    )
+
+
+def shared_devices(scored: DataFrame, threshold: int = ALERT_THRESHOLD, min_users: int = 2) -> DataFrame:
+    """Devices used by at least ``min_users`` distinct users, with their payments and alerts.
+
+    Distinct users are counted through a (device, user) pre-aggregation, so
+    a device with millions of payments sends one row per user to the final
+    count instead of every payment.
+    """
+    per_user = (
+        scored.filter(F.col("device_id").isNotNull())
+        .groupBy("device_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("_payments"), F.count_if(F.col("risk_score") >= threshold).alias("_alerts"))
+    )
+    return (
+        per_user.groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum("_payments").alias("payments"),
+            F.sum("_alerts").alias("alerts"),
+        )
+        .filter(F.col("users") >= min_users)
+    )

@@ -410,3 +410,16 @@ VERIFY_ARCHIVE_SQL = "WITH " + VERIFY_CTES + """
 SELECT event_date, hot_rows, archived_rows, missing_ids, missing_ids = 0 AND archived_rows >= hot_rows AS complete
 FROM verified"""
 
+
+MERCHANT_RISK_DAILY_SQL = """
+SELECT merchant_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS payments,
+       count(*) FILTER (WHERE risk_score >= 75) AS alerts, avg(risk_score) AS avg_risk_score,
+       avg(CASE WHEN payment_status = 'failed' THEN 1.0 ELSE 0.0 END) AS failed_share,
+       avg(CASE WHEN is_international THEN 1.0 ELSE 0.0 END) AS international_share
+FROM scored_transactions GROUP BY 1, 2"""
+
+SHARED_DEVICES_SQL = """
+SELECT device_id, count(DISTINCT user_id) AS users, count(*) AS payments,
+       count(*) FILTER (WHERE risk_score >= 75) AS alerts
+FROM scored_transactions WHERE device_id IS NOT NULL
+GROUP BY device_id HAVING count(DISTINCT user_id) >= 2"""

@@ -74,25 +74,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def stage_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated typed payments, written once as a Parquet table in the shared folder.
-
-    Every feature computation reads its payments two to four times (the rows
-    themselves and their per-user aggregates); staging them parses each JSON
-    body once, lets every branch read only the columns it needs, and cuts
-    the lineage so a lost executor never forces a re-parse.  The staged table
-    is reused while the topic table's files are unchanged.
-    """
+def _staged(spark: SparkSession, tables_dir: str, kind: str, build) -> DataFrame:
+    """Write ``build()`` once per input table state as Parquet in the shared folder and read it back."""
     source = table_path(tables_dir, PAYMENT_MESSAGES)
-    key = (source, _input_signature(spark, source))
+    key = (f"{kind}:{source}", _input_signature(spark, source))
     path = _STAGED.get(key)
     if path is None or not _exists(spark, path):
-        path = work_folder(spark, "payments-stage")
-        ingest.payments_from_records(_records(spark, tables_dir)).write.parquet(path)
+        path = work_folder(spark, f"{kind}-stage")
+        build().write.parquet(path)
         _STAGED[key] = path
     return spark.read.parquet(path)
 
 
+def stage_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record's position, broker time and typed payment fields, parsed once.
+
+    Reports that need a record's fate read the parsed records more than once
+    (the per-micro-batch watermarks, then the records themselves); staging
+    parses each JSON body a single time and lets every branch read only the
+    columns it needs.
+    """
+    return _staged(spark, tables_dir, "records",
+                   lambda: ingest.normalize_payments(ingest.parse_payments(_records(spark, tables_dir))))
+
+
+def stage_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated typed payments, written once as a Parquet table in the shared folder.
+
+    Every feature computation reads its payments two to four times (the rows
+    themselves and their per-user aggregates); staging them lets every branch
+    read only the columns it needs and cuts the lineage, so a lost executor
+    never forces a re-parse.  Both staged tables are reused while the topic
+    table's files are unchanged.
+    """
+    return _staged(spark, tables_dir, "payments",
+                   lambda: ingest.dedup_payments(ingest.valid_payments(stage_records(spark, tables_dir))))
+
+
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_payments(spark, tables_dir)
 
@@ -112,12 +130,12 @@ def parse_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed record with typed event time, amount and international flag."""
-    return ingest.normalize_payments(ingest.parse_payments(_records(spark, tables_dir)))
+    return stage_records(spark, tables_dir)
 
 
 def valid_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records that carry an id, a user and a usable event time."""
-    return ingest.typed_valid_payments(_records(spark, tables_dir))
+    return ingest.valid_payments(stage_records(spark, tables_dir))
 
 
 def dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,17 +187,17 @@ def ingest_payments(spark: SparkSession, tables_dir: str, payments_path: str | N
 
 def late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records the stream drops for arriving behind its watermark."""
-    return arrival.late_payments(ingest.typed_valid_payments(_records(spark, tables_dir)))
+    return arrival.late_payments(ingest.valid_payments(stage_records(spark, tables_dir)))
 
 
 def ingest_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of records by fate: rejected, late, repeated, admitted."""
-    return arrival.ingest_quality_daily(_records(spark, tables_dir))
+    return arrival.ingest_quality_daily(stage_records(spark, tables_dir))
 
 
 def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quantiles of broker time minus event time, to choose the watermark delay."""
-    return arrival.lateness_quantiles(ingest.typed_valid_payments(_records(spark, tables_dir)))
+    return arrival.lateness_quantiles(ingest.valid_payments(stage_records(spark, tables_dir)))
 
 
 def replay_scored_to_topic(spark: SparkSession, tables_dir: str, target_path: str | None = None) -> DataFrame:
@@ -301,7 +319,7 @@ def event_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scope_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment's micro-batch score beside its event-time score.
 
-    Both scorings start from one deduplicated, persisted payment set.
+    Both scorings start from the same staged payment table.
     """
     payments = _payments(spark, tables_dir)
     batch = scoring.score_with_features(features.with_batch_features(features.with_micro_batch(payments)))
@@ -359,9 +377,11 @@ def monitoring_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     """The whole monitoring snapshot as one long table (section, position, label, value).
 
     KPIs, the band histogram, the top countries and the recent high-risk
-    payments all come from one persisted read of the newest rows.
+    payments all come from one checkpointed snapshot of the newest rows.
     """
-    report = monitoring.monitoring_report(_scored(spark, tables_dir), as_of or _now())
+    checkpoint_root(spark)  # the snapshot is checkpointed to the shared folder
+    snapshot = latest_transactions(spark, tables_dir, as_of or _now()).checkpoint(eager=True)
+    report = monitoring.monitoring_views(snapshot)
     kpis = report["kpis"]
     kpi_rows = kpis.selectExpr(
         "stack(4, 1, 'transactions', CAST(transactions AS DOUBLE), 2, 'high_risk', CAST(high_risk AS DOUBLE), "
@@ -395,6 +415,16 @@ def daily_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.daily_risk_summary(_scored(spark, tables_dir))
 
 
+def merchant_risk_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and day of the hot table: payments, alerts, mean score, failed and international shares."""
+    return monitoring.merchant_risk_daily(_scored(spark, tables_dir))
+
+
+def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices in the hot table used by two or more users, with their payments and alerts."""
+    return monitoring.shared_devices(_scored(spark, tables_dir))
+
+
 def alerts_from_scored(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the alerts table (partitioned by event date) from the hot table."""
     db = database or scratch_database(spark, "alerts")[0]

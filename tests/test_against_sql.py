@@ -50,6 +50,8 @@ CASES = [
      sql.REBUILD_PROFILES_FROM_ARCHIVE_SQL),
     ("verify_archive", jobs.verify_archive, {"as_of": NIGHT}, sql.VERIFY_ARCHIVE_SQL),
     ("mirror_archive", jobs.mirror_archive, {"as_of": NIGHT}, sql.MIRROR_ARCHIVE_SQL),
+    ("merchant_risk_daily", jobs.merchant_risk_daily, {}, sql.MERCHANT_RISK_DAILY_SQL),
+    ("shared_devices", jobs.shared_devices, {}, sql.SHARED_DEVICES_SQL),
 ]
 
 
