@@ -159,15 +159,16 @@ def _rolling_terms(payments: DataFrame, lookbacks: dict[str, int], bucket_second
         "transaction_id", "user_id", F.unix_micros(F.col("event_time")).alias("_us"), *[v.alias(k) for k, v in values.items()]
     )
     data = narrow.withColumn("_kind", F.lit("head"))
-    zeros = [F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_f"),
-             F.lit(0.0).alias("_s"), F.lit(0).cast("long").alias("_c")]
-    rows = data
+    # One scan yields each payment's head row and one probe row per look-back.
+    variants = [F.struct(F.lit("head").alias("_kind"), F.col("_us").alias("_us"), *[F.col(k).alias(k) for k in values])]
     for name, lookback in lookbacks.items():
-        probe = narrow.select(
-            "transaction_id", "user_id", (F.col("_us") - F.lit(lookback * MICROS_PER_SECOND)).alias("_us"), *zeros,
+        variants.append(F.struct(
             F.lit(name).alias("_kind"),
-        )
-        rows = rows.unionByName(probe)
+            (F.col("_us") - F.lit(lookback * MICROS_PER_SECOND)).alias("_us"),
+            F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_f"),
+            F.lit(0.0).alias("_s"), F.lit(0).cast("long").alias("_c"),
+        ))
+    rows = narrow.select("transaction_id", "user_id", F.inline(F.array(*variants)))
     rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(step)))
 
     # Both frames grow from the start of their ordering, which Spark computes

@@ -15,7 +15,7 @@ NIGHTLY_AS_OF = "2026-12-18 02:00:00+00"
 MONITORING_AS_OF = "2026-12-17 22:00:00+00"
 
 # Parse, type and validate topic records; ``is_valid`` marks payments.
-_TYPED = r"""
+TYPED_CTES = r"""
 rec AS (
   SELECT "partition", "offset", "timestamp", value, TRY(decode(value)) AS txt
   FROM payment_messages
@@ -107,7 +107,7 @@ banded AS (
 )"""
 
 # Micro-batch features and the seven rules over them.
-_BATCH_SCORED = _TYPED + r""",
+_BATCH_SCORED = TYPED_CTES + r""",
 stats AS (
   SELECT user_id, micro_batch, avg(amount) AS avg_amount_30m, count(*) AS tx_count_5m,
          count(*) FILTER (WHERE payment_status = 'failed') AS failed_count_5m
@@ -125,27 +125,27 @@ feat AS (
 _SCORED_COLS = """transaction_id, event_time, user_id, device_id, country, merchant_id, amount, currency,
        payment_status, is_international, risk_score, risk_band, risk_reasons"""
 
-NORMALIZE_PAYMENTS_SQL = "WITH " + _TYPED + """
+NORMALIZE_PAYMENTS_SQL = "WITH " + TYPED_CTES + """
 SELECT "partition", "offset", "timestamp", transaction_id, event_time, user_id, device_id, country, merchant_id,
        amount, currency, payment_status, is_international
 FROM typed"""
 
-VALID_PAYMENTS_SQL = "WITH " + _TYPED + """
+VALID_PAYMENTS_SQL = "WITH " + TYPED_CTES + """
 SELECT "partition", "offset", "timestamp", transaction_id, event_time, user_id, device_id, country, merchant_id,
        amount, currency, payment_status, is_international
 FROM valid"""
 
-DEDUP_PAYMENTS_SQL = "WITH " + _TYPED + """
+DEDUP_PAYMENTS_SQL = "WITH " + TYPED_CTES + """
 SELECT transaction_id, event_time, user_id, device_id, country, merchant_id, amount, currency, payment_status,
        is_international, arrival_time, "partition", "offset"
 FROM payments"""
 
-DUPLICATE_DELIVERIES_SQL = "WITH " + _TYPED + """
+DUPLICATE_DELIVERIES_SQL = "WITH " + TYPED_CTES + """
 SELECT transaction_id, count(*) AS copies, count(DISTINCT value) AS distinct_bodies,
        min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
 FROM valid GROUP BY transaction_id HAVING count(*) >= 2"""
 
-QUARANTINE_REJECTED_MESSAGES_SQL = "WITH " + _TYPED + """
+QUARANTINE_REJECTED_MESSAGES_SQL = "WITH " + TYPED_CTES + """
 SELECT "partition", "offset", "timestamp", value,
        CASE WHEN NOT is_obj THEN 'unreadable'
             WHEN transaction_id IS NULL THEN 'missing_transaction_id'
@@ -154,12 +154,12 @@ SELECT "partition", "offset", "timestamp", value,
 FROM typed
 WHERE NOT is_obj OR transaction_id IS NULL OR user_id IS NULL OR event_time IS NULL"""
 
-PAYMENT_FLAGS_SQL = "WITH " + _TYPED + """
+PAYMENT_FLAGS_SQL = "WITH " + TYPED_CTES + """
 SELECT transaction_id, country IS DISTINCT FROM 'VN' AS is_new_country,
        COALESCE(device_id, '') LIKE '%99' AS is_new_device, country <> 'VN' AS derived_international
 FROM payments"""
 
-USER_BATCH_STATS_SQL = "WITH " + _TYPED + """
+USER_BATCH_STATS_SQL = "WITH " + TYPED_CTES + """
 SELECT user_id, micro_batch, avg(amount) AS avg_amount_30m, count(*) AS tx_count_5m,
        count(*) FILTER (WHERE payment_status = 'failed') AS failed_count_5m
 FROM payments GROUP BY user_id, micro_batch"""
@@ -218,7 +218,7 @@ seen AS (
   FROM {src}
 )"""
 
-_EVENT_TIME = _TYPED + ",\n" + EVENT_FEATURE_CTES.format(src="payments")
+_EVENT_TIME = TYPED_CTES + ",\n" + EVENT_FEATURE_CTES.format(src="payments")
 
 ROLLING_VELOCITY_SQL = "WITH " + _EVENT_TIME + """
 SELECT p.transaction_id, p.user_id, p.event_time, v.tx_count_5m, v.failed_count_5m
@@ -232,7 +232,7 @@ FIRST_SEEN_FLAGS_SQL = "WITH " + _EVENT_TIME + """
 SELECT p.transaction_id, p.user_id, s.is_new_country, s.is_new_device
 FROM payments p JOIN seen s USING (transaction_id)"""
 
-FAILURE_STREAKS_SQL = "WITH " + _TYPED + """,
+FAILURE_STREAKS_SQL = "WITH " + TYPED_CTES + """,
 o AS (
   SELECT transaction_id, user_id, COALESCE(payment_status = 'failed', false) AS failed,
          row_number() OVER (PARTITION BY user_id ORDER BY event_time, transaction_id) AS rn
@@ -261,7 +261,7 @@ EVENT_TIME_ALERTS_SQL = "WITH " + _EVENT_TIME_SCORED + f"""
 SELECT {_SCORED_COLS} FROM banded WHERE risk_score >= 75"""
 
 # Watermark of each hourly micro-batch and the fate of each record.
-ARRIVAL_CTES = _TYPED + r""",
+ARRIVAL_CTES = TYPED_CTES + r""",
 vb AS (SELECT *, to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS mb FROM valid),
 mbmax AS (SELECT mb, max(epoch_us(event_time) // 1000) AS max_ms FROM vb GROUP BY mb),
 marks AS (

@@ -112,20 +112,20 @@ def release(buffer: pd.DataFrame, history: pd.DataFrame, countries: set, devices
     count = _window_sums(all_us, has_amount.astype("float64"), at_us, baseline_s * 1_000_000)
     ready["avg_amount_30m"] = np.where(count > 0, total / np.where(count > 0, count, 1), np.nan)
 
-    new_country, new_device, streaks = [], [], []
-    for country, device, is_failed in zip(ready["country"], ready["device_id"], ready["_failed"]):
-        has_country, has_device = isinstance(country, str), isinstance(device, str)
-        new_country.append(has_country and country not in countries)
-        if has_country:
-            countries.add(country)
-        new_device.append(has_device and device not in devices)
-        if has_device:
-            devices.add(device)
-        streak = streak + 1 if is_failed else 0
-        streaks.append(streak)
-    ready["is_new_country"] = new_country
-    ready["is_new_device"] = new_device
-    ready["failure_streak"] = np.array(streaks, dtype="int64")
+    for column, seen, flag in (("country", countries, "is_new_country"), ("device_id", devices, "is_new_device")):
+        values = ready[column]
+        present = values.map(lambda v: isinstance(v, str))
+        ready[flag] = (present & ~values.isin(list(seen)) & ~values.where(present).duplicated()).to_numpy(dtype=bool)
+        seen.update(values[present].tolist())
+
+    # Failure streaks: position since the last non-failure, plus the streak
+    # carried from earlier releases while no non-failure has been seen yet.
+    is_failed = ready["_failed"].to_numpy(dtype=bool)
+    position = np.arange(len(ready))
+    last_break = np.maximum.accumulate(np.where(~is_failed, position, -1))
+    streaks = np.where(is_failed, position - last_break + np.where(last_break < 0, streak, 0), 0).astype("int64")
+    ready["failure_streak"] = streaks
+    streak = int(streaks[-1])
 
     horizon = (watermark_us if watermark_us is not None else int(all_us.max())) - baseline_s * 1_000_000
     history = combined[combined["_us"] >= horizon].reset_index(drop=True)

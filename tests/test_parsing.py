@@ -32,6 +32,7 @@ def _with(**changes):
 
 
 def test_unreadable_and_missing_fields_are_rejected_with_reasons(spark):
+    # Deliberately broken bodies, made up for the test.
     bodies = ["{bad", "[1]", "", None, '{"transaction_id": "x", "event_ti', _with(transaction_id=...),
               _with(user_id=None), _with(event_time="nope"), _with(event_time=""), json.dumps(BASE)]
     rejected = {r["offset"]: r["reason"] for r in ingest.rejected_messages(_records(spark, bodies)).collect()}

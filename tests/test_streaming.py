@@ -142,3 +142,42 @@ def test_stateful_features_equal_batch_features_for_any_split(stream_spark, spar
     assert len(results[0]) == 24
     want = features.with_failure_streaks(features.with_event_time_features(admitted)).select(*user_state.FEATURE_OUTPUT)
     assert results[0] == sorted(tuple(r) for r in want.collect())
+
+
+def test_release_in_chunks_matches_brute_force():
+    import pandas as pd
+
+    from tests.test_features import _brute, _payments
+
+    rows = [r for r in _payments(seed=11, n=300) if r[2] == "hot"]
+    want = _brute(rows)
+    frame = pd.DataFrame(rows, columns=["transaction_id", "event_time", "user_id", "device_id", "country",
+                                        "merchant_id", "amount", "currency", "payment_status", "is_international",
+                                        "arrival_time"])
+    frame["event_time"] = pd.to_datetime(frame["event_time"])
+    history = pd.DataFrame(columns=["_us", "_failed", "amount"])
+    countries, devices, streak = set(), set(), 0
+    buffer = frame.iloc[0:0]
+    got = {}
+    times = sorted(frame["event_time"])
+    cuts = [times[len(times) // 4], times[len(times) // 2], times[(3 * len(times)) // 4], None]
+    arrived = 0
+    for cut in cuts:
+        # Rows arrive in event-time order up to the cut; the watermark sits at the cut.
+        upto = len(frame) if cut is None else int((frame["event_time"] <= cut).sum())
+        buffer = pd.concat([buffer, frame.sort_values("event_time").iloc[arrived:upto]], ignore_index=True)
+        arrived = upto
+        watermark = None if cut is None else int(pd.Timestamp(cut, tz="UTC").value // 1000)
+        ready, buffer, history, countries, devices, streak = user_state.release(
+            buffer, history, countries, devices, streak, watermark)
+        for r in ready.itertuples(index=False):
+            got[r.transaction_id] = r
+    assert set(got) == set(want)
+    for tid, w in want.items():
+        r = got[tid]
+        assert (r.tx_count_5m, r.failed_count_5m, bool(r.is_new_country), bool(r.is_new_device), r.failure_streak) == (
+            w["tx_count_5m"], w["failed_count_5m"], w["is_new_country"], w["is_new_device"], w["failure_streak"]), tid
+        if w["avg_amount_30m"] is None:
+            assert r.avg_amount_30m != r.avg_amount_30m
+        else:
+            assert abs(r.avg_amount_30m - w["avg_amount_30m"]) < 1e-9
