@@ -97,7 +97,11 @@ def upserted_profiles(existing: DataFrame, new_profiles: DataFrame) -> DataFrame
 
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """One row per (date, user): the most recently written."""
-    newest = Window.partitionBy("profile_date", "user_id").orderBy(F.col("created_at").desc())
+    # Ties on the write time are broken on the counts so the choice is repeatable.
+    newest = Window.partitionBy("profile_date", "user_id").orderBy(
+        F.col("created_at").desc(), F.col("total_transactions").desc(), F.col("fraud_alert_count").desc(),
+        F.col("max_risk_score").desc(),
+    )
     return (
         profiles.withColumn("_rank", F.row_number().over(newest))
         .filter(F.col("_rank") == 1)
@@ -105,6 +109,26 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def user_risk_trend(profiles: DataFrame, days: int = 7) -> DataFrame:
+    """Per user and profile date: alerts, top score, the mean alerts of the previous ``days`` days and the change.
+
+    Built on the cleaned profile table (newest row per user and day).  The
+    trailing mean covers profile dates in ``[d - days, d - 1]`` and is null
+    when the user has none; a user's window holds one row per day, so even
+    the heaviest user adds only as many rows as it has days.
+    """
+    prior = Window.partitionBy("user_id").orderBy(F.unix_date(F.col("profile_date"))).rangeBetween(-days, -1)
+    trailing = F.avg("fraud_alert_count").over(prior)
+    return current_profiles(profiles).select(
+        "user_id",
+        "profile_date",
+        "fraud_alert_count",
+        "max_risk_score",
+        trailing.alias("trailing_avg_alerts"),
+        (F.col("fraud_alert_count") - trailing).alias("alert_change"),
+    )
+
+
 def verify_archive(hot: DataFrame, archive: DataFrame, cutoff: dt.date) -> DataFrame:
     """Per hot-table day before ``cutoff``: rows in the hot table and the archive, and ids missing.
 

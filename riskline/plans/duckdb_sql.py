@@ -423,3 +423,17 @@ SELECT device_id, count(DISTINCT user_id) AS users, count(*) AS payments,
        count(*) FILTER (WHERE risk_score >= 75) AS alerts
 FROM scored_transactions WHERE device_id IS NOT NULL
 GROUP BY device_id HAVING count(DISTINCT user_id) >= 2"""
+
+USER_RISK_TREND_SQL = """
+WITH cur AS (
+  SELECT * FROM user_daily_profiles
+  QUALIFY row_number() OVER (PARTITION BY profile_date, user_id
+                             ORDER BY created_at DESC, total_transactions DESC, fraud_alert_count DESC,
+                                      max_risk_score DESC) = 1
+)
+SELECT user_id, profile_date, fraud_alert_count, max_risk_score,
+       avg(fraud_alert_count) OVER w AS trailing_avg_alerts,
+       fraud_alert_count - avg(fraud_alert_count) OVER w AS alert_change
+FROM cur
+WINDOW w AS (PARTITION BY user_id ORDER BY profile_date
+             RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)"""

@@ -443,6 +443,11 @@ def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.current_profiles(load(spark, tables_dir, USER_DAILY_PROFILES))
 
 
+def user_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and day of the profile table: alerts against the user's trailing 7-day mean."""
+    return lifecycle.user_risk_trend(load(spark, tables_dir, USER_DAILY_PROFILES))
+
+
 def repair_scored_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite the days of a hot table that hold repeated ids, one row per id.
 

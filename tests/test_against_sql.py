@@ -52,6 +52,7 @@ CASES = [
     ("mirror_archive", jobs.mirror_archive, {"as_of": NIGHT}, sql.MIRROR_ARCHIVE_SQL),
     ("merchant_risk_daily", jobs.merchant_risk_daily, {}, sql.MERCHANT_RISK_DAILY_SQL),
     ("shared_devices", jobs.shared_devices, {}, sql.SHARED_DEVICES_SQL),
+    ("user_risk_trend", jobs.user_risk_trend, {}, sql.USER_RISK_TREND_SQL),
 ]
 
 
