@@ -71,9 +71,10 @@ payments AS (
 )"""
 
 # The seven rules over a CTE {src} of feature rows (with intl the international
-# flag read as false when null): fired flags, capped score, reasons, band.
+# flag read as false when null): fired flags, capped score, reasons, band;
+# the CTE names carry the prefix {p}.
 RULE_CTES = """
-fired AS (
+{p}fired AS (
   SELECT *,
     COALESCE(avg_amount_30m > 0 AND amount > avg_amount_30m * 3, false) AS r1,
     COALESCE(NOT COALESCE(avg_amount_30m > 0 AND amount > avg_amount_30m * 3, false) AND amount >= 2000, false) AS r2,
@@ -84,7 +85,7 @@ fired AS (
     COALESCE(intl AND amount >= 500, false) AS r7
   FROM {src}
 ),
-scored AS (
+{p}scored AS (
   SELECT *,
     least(100, (CASE WHEN r1 THEN 30 ELSE 0 END) + (CASE WHEN r2 THEN 20 ELSE 0 END)
              + (CASE WHEN r3 THEN 25 ELSE 0 END) + (CASE WHEN r4 THEN 20 ELSE 0 END)
@@ -98,12 +99,12 @@ scored AS (
         CASE WHEN r5 THEN '"new_country_with_nontrivial_amount"' END,
         CASE WHEN r6 THEN '"new_device_with_nontrivial_amount"' END,
         CASE WHEN r7 THEN '"international_payment_risk"' END], lambda x: x IS NOT NULL), ', ') || ']' AS risk_reasons
-  FROM fired
+  FROM {p}fired
 ),
-banded AS (
+{p}banded AS (
   SELECT *, CASE WHEN risk_score >= 85 THEN 'critical' WHEN risk_score >= 70 THEN 'high'
                  WHEN risk_score >= 40 THEN 'medium' ELSE 'low' END AS risk_band
-  FROM scored
+  FROM {p}scored
 )"""
 
 # Micro-batch features and the seven rules over them.
@@ -120,7 +121,7 @@ feat AS (
          COALESCE(is_international, false) AS intl
   FROM payments p JOIN stats s USING (user_id, micro_batch)
 ),
-""" + RULE_CTES.format(src="feat")
+""" + RULE_CTES.format(src="feat", p="")
 
 _SCORED_COLS = """transaction_id, event_time, user_id, device_id, country, merchant_id, amount, currency,
        payment_status, is_international, risk_score, risk_band, risk_reasons"""
@@ -252,7 +253,7 @@ efeat AS (
          COALESCE(p.is_international, false) AS intl
   FROM payments p JOIN vel v USING (transaction_id) JOIN base b USING (transaction_id) JOIN seen s USING (transaction_id)
 ),
-""" + RULE_CTES.format(src="efeat")
+""" + RULE_CTES.format(src="efeat", p="")
 
 EVENT_TIME_SCORING_SQL = "WITH " + _EVENT_TIME_SCORED + f"""
 SELECT {_SCORED_COLS} FROM banded"""
@@ -437,3 +438,25 @@ SELECT user_id, profile_date, fraud_alert_count, max_risk_score,
 FROM cur
 WINDOW w AS (PARTITION BY user_id ORDER BY profile_date
              RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)"""
+
+SCOPE_COMPARISON_SQL = "WITH " + TYPED_CTES + """,
+stats AS (
+  SELECT user_id, micro_batch, avg(amount) AS avg_amount_30m, count(*) AS tx_count_5m,
+         count(*) FILTER (WHERE payment_status = 'failed') AS failed_count_5m
+  FROM payments GROUP BY user_id, micro_batch
+),
+feat AS (
+  SELECT p.*, s.avg_amount_30m, s.tx_count_5m, s.failed_count_5m,
+         country IS DISTINCT FROM 'VN' AS is_new_country,
+         COALESCE(device_id, '') LIKE '%99' AS is_new_device,
+         COALESCE(is_international, false) AS intl
+  FROM payments p JOIN stats s USING (user_id, micro_batch)
+),""" + RULE_CTES.format(src="feat", p="b_") + ",\n" + EVENT_FEATURE_CTES.format(src="payments") + """,
+efeat AS (
+  SELECT p.*, b.avg_amount_30m, v.tx_count_5m, v.failed_count_5m, s.is_new_country, s.is_new_device,
+         COALESCE(p.is_international, false) AS intl
+  FROM payments p JOIN vel v USING (transaction_id) JOIN base b USING (transaction_id) JOIN seen s USING (transaction_id)
+),""" + RULE_CTES.format(src="efeat", p="e_") + """
+SELECT b.transaction_id, b.user_id, b.risk_score AS batch_score, e.risk_score AS event_time_score,
+       b.risk_score - e.risk_score AS score_gap, b.risk_score >= 75 AS batch_alert, e.risk_score >= 75 AS event_time_alert
+FROM b_banded b JOIN e_banded e USING (transaction_id)"""

@@ -53,6 +53,7 @@ CASES = [
     ("merchant_risk_daily", jobs.merchant_risk_daily, {}, sql.MERCHANT_RISK_DAILY_SQL),
     ("shared_devices", jobs.shared_devices, {}, sql.SHARED_DEVICES_SQL),
     ("user_risk_trend", jobs.user_risk_trend, {}, sql.USER_RISK_TREND_SQL),
+    ("scope_comparison", jobs.scope_comparison, {}, sql.SCOPE_COMPARISON_SQL),
 ]
 
 
