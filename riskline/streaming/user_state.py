@@ -98,7 +98,8 @@ def release(buffer: pd.DataFrame, history: pd.DataFrame, countries: set, devices
         return ready, waiting, history, countries, devices, streak
 
     ready["_failed"] = (ready["payment_status"] == FAILED_STATUS).fillna(False).astype(bool)
-    combined = pd.concat([history[_HISTORY_COLUMNS], ready[_HISTORY_COLUMNS]], ignore_index=True)
+    parts = [history[_HISTORY_COLUMNS]] if len(history) else []
+    combined = pd.concat(parts + [ready[_HISTORY_COLUMNS]], ignore_index=True)
     combined = combined.sort_values("_us", kind="mergesort")
     all_us = combined["_us"].to_numpy(dtype="int64")
     at_us = ready["_us"].to_numpy(dtype="int64")
