@@ -67,3 +67,17 @@ def test_job_matches_sql(spark, scale, name, job, kwargs, query):
     got = spark_rows(job(spark, folder, **kwargs))
     want = duck_rows(query, folder)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("cap", [1, 37, 500, 2999])
+def test_row_cap_cuts_like_order_by_limit(spark, cap):
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    df = jobs.latest_transactions(spark, folder, as_of=MON, hours=24 * 20, cap=cap)
+    got = sorted((r["event_time"], r["transaction_id"]) for r in df.collect())
+    want = duck_rows(f"""
+        SELECT event_time, transaction_id FROM scored_transactions
+        WHERE event_time >= TIMESTAMPTZ '{sql.MONITORING_AS_OF}' - INTERVAL 480 HOUR
+        ORDER BY event_time DESC, transaction_id ASC LIMIT {cap}""", folder)
+    assert got == sorted(want)
