@@ -161,3 +161,30 @@ def shared_devices(scored: DataFrame, threshold: int = ALERT_THRESHOLD, min_user
         )
         .filter(F.col("users") >= min_users)
     )
+
+
+def merchant_attack_windows(scored: DataFrame, threshold: int = ALERT_THRESHOLD, sigmas: float = 3.0,
+                            min_alerts: int = 3) -> DataFrame:
+    """Merchant-hours whose alert count is far above the merchant's usual hourly level.
+
+    Alerts are counted per (merchant, UTC hour) with a partial aggregation,
+    so a merchant with most of the traffic still sends one row per hour and
+    task; the usual level is the mean and standard deviation of the
+    merchant's hourly alert counts over its hours with payments, a window
+    holding at most one row per hour.  An hour is listed when it has at
+    least ``min_alerts`` alerts and more than ``sigmas`` deviations above the
+    mean.
+    """
+    hourly = scored.groupBy("merchant_id", floor_time(F.col("event_time"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("risk_score") >= threshold).alias("alerts"),
+    )
+    merchant = Window.partitionBy("merchant_id")
+    mean = F.avg("alerts").over(merchant)
+    spread = F.coalesce(F.stddev_samp("alerts").over(merchant), F.lit(0.0))
+    return (
+        hourly.withColumn("usual_alerts", mean)
+        .withColumn("alert_spread", spread)
+        .filter((F.col("alerts") >= min_alerts) & (F.col("alerts") > F.col("usual_alerts") + sigmas * F.col("alert_spread")))
+        .select("merchant_id", "hour", "payments", "alerts", "usual_alerts", "alert_spread")
+    )

@@ -460,3 +460,17 @@ efeat AS (
 SELECT b.transaction_id, b.user_id, b.risk_score AS batch_score, e.risk_score AS event_time_score,
        b.risk_score - e.risk_score AS score_gap, b.risk_score >= 75 AS batch_alert, e.risk_score >= 75 AS event_time_alert
 FROM b_banded b JOIN e_banded e USING (transaction_id)"""
+
+MERCHANT_ATTACK_WINDOWS_SQL = """
+WITH hourly AS (
+  SELECT merchant_id, to_timestamp((epoch_us(event_time) // 3600000000) * 3600) AS hour, count(*) AS payments,
+         count(*) FILTER (WHERE risk_score >= 75) AS alerts
+  FROM scored_transactions GROUP BY 1, 2
+),
+levels AS (
+  SELECT *, avg(alerts) OVER (PARTITION BY merchant_id) AS usual_alerts,
+         COALESCE(stddev_samp(alerts) OVER (PARTITION BY merchant_id), 0.0) AS alert_spread
+  FROM hourly
+)
+SELECT merchant_id, hour, payments, alerts, usual_alerts, alert_spread FROM levels
+WHERE alerts >= 3 AND alerts > usual_alerts + 3.0 * alert_spread"""

@@ -420,6 +420,11 @@ def merchant_risk_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.merchant_risk_daily(_scored(spark, tables_dir))
 
 
+def merchant_attack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant-hours of the hot table with alerts far above the merchant's usual hourly level."""
+    return monitoring.merchant_attack_windows(_scored(spark, tables_dir))
+
+
 def shared_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices in the hot table used by two or more users, with their payments and alerts."""
     return monitoring.shared_devices(_scored(spark, tables_dir))

@@ -54,6 +54,7 @@ CASES = [
     ("shared_devices", jobs.shared_devices, {}, sql.SHARED_DEVICES_SQL),
     ("user_risk_trend", jobs.user_risk_trend, {}, sql.USER_RISK_TREND_SQL),
     ("scope_comparison", jobs.scope_comparison, {}, sql.SCOPE_COMPARISON_SQL),
+    ("merchant_attack_windows", jobs.merchant_attack_windows, {}, sql.MERCHANT_ATTACK_WINDOWS_SQL),
 ]
 
 
