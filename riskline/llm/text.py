@@ -51,19 +51,19 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         row = stop
 
 
+def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of every unbroken run of member bytes within a text."""
+    inside = np.append(member, False)
+    before = np.append(False, member)
+    before[offsets] = False
+    after = np.append(inside[1:], False)
+    after[offsets[offsets > 0] - 1] = False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every white-space separated word, and the words before each text."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SPACE[data]
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = inside[:-1]
-    before[offsets] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(data) + 1, bool)
-    after[:-1] = inside[1:]
-    cuts = offsets[(offsets > 0)] - 1
-    after[cuts] = False
-    ends = np.flatnonzero(inside & ~after) + 1
+    starts, ends = runs(~SPACE[data], offsets)
     return starts, ends, np.searchsorted(starts, offsets, "left")
 
 
