@@ -82,7 +82,7 @@ def _decisions(counts: np.ndarray) -> np.ndarray:
     """Zeros and ones at the 255 binary decisions of a byte, from counts of its 256 values."""
     out = np.empty((len(counts), 255, 2))
     for bit in range(8):
-        out[:, 2**bit - 1 : 2 ** (bit + 1) - 1] = counts.reshape(len(counts), 2**bit, 2, -1).sum(axis=3)
+        out[:, 2**bit - 1 : 2 ** (bit + 1) - 1] = counts.reshape(len(counts), 2**bit, 2, 128 >> bit).sum(axis=3)
     return out
 
 
@@ -148,7 +148,7 @@ class ContextTree:
             log = np.zeros((len(keys), 1))
             for bit in range(8):
                 here = one[:, 2**bit - 1 : 2 ** (bit + 1) - 1]
-                log = np.stack((log + np.log10(1 - here), log + np.log10(here)), axis=2).reshape(len(keys), -1)
+                log = np.stack((log + np.log10(1 - here), log + np.log10(here)), axis=2).reshape(len(keys), 2 ** (bit + 1))
             self.log10[first[d] : first[d + 1]] = log
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
