@@ -48,7 +48,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/riskline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Write bytes to a path on the cluster's file system (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,7 +86,7 @@ def ship_to_executors(spark: SparkSession) -> str:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     archive = f"{work_folder(spark, 'package')}/riskline.zip"
-    _write_shared_file(spark, archive, buffer.getvalue())
+    write_shared_file(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     sc._riskline_shipped = archive
     return archive
