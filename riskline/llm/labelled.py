@@ -27,7 +27,8 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str, rows: int, fit: Calla
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(table.combine_chunks()))], pa.binary())], ["model"])
 
     rows_in_order = docs.select("doc_id", "text").join(sample, "doc_id").repartition(1).sortWithinPartitions(chance, "doc_id")
-    return pickle.loads(rows_in_order.select("text", "label").mapInArrow(run, "model binary").first()["model"])
+    found = rows_in_order.select("text", "label").mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit(pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
