@@ -186,10 +186,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``kept`` (whether the document is that one).  Documents without words (null,
     empty or blank texts) link with nothing and are kept.
 
-    Equal sets are merged by aggregation first.  Of the rest, the texts of a
-    bucket are compared with its most central member, which settles large groups
-    of near copies in linear work; afterwards only members of still separate
-    components are compared, so no link is lost.
+    Equal sets are merged by aggregation first.  Of the rest, each text is compared
+    with the most central member of the buckets it is in, which settles large groups
+    of near copies in linear work; afterwards the members of a bucket that are still
+    in separate components are compared, so no link is lost.
     """
     spark = prepared(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -206,8 +206,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     central = shared.groupBy("doc_id").agg(F.sum(F.col("size") * F.col("times")).alias("weight"))
     weighed = shared.join(central, "doc_id")
     heads = weighed.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("head"))
-    pairs = shared.join(heads.select("bucket", (-F.col("head.id")).alias("a")), "bucket").where("a != doc_id")
-    pairs = staged(pairs.select("a", F.col("doc_id").alias("b")).distinct(), "pairs")
+    pairs = shared.join(heads.select("bucket", "head"), "bucket").where("-head.id != doc_id")
+    # Each text is first compared with the central member it shares most buckets with.
+    pairs = pairs.groupBy(F.col("doc_id").alias("b"), "head").agg(F.sum("times").alias("met"))
+    pairs = pairs.groupBy("b").agg(F.max(F.struct("met", "head")).alias("best"))
+    pairs = staged(pairs.select((-F.col("best.head.id")).alias("a"), "b"), "pairs")
 
     wanted = shared.select("doc_id").distinct()
     sets = staged(docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary"), "sets")
