@@ -95,6 +95,11 @@ def _one(split: np.ndarray) -> np.ndarray:
     return (split[..., 1] + 0.5) / (split.sum(axis=-1) + 1)
 
 
+def _slices(rows: int) -> list[slice]:
+    """Rows in portions, to hold the decisions of only some contexts at a time."""
+    return [slice(a, a + 2048) for a in range(0, rows, 2048)]
+
+
 class ContextTree:
     """The mixed estimates of all kept contexts, as tables for array lookups.
 
@@ -114,42 +119,53 @@ class ContextTree:
             self.child[first[d - 1] + parents[d], (keys >> np.uint64(8 * d - 8)).astype(np.intp)] = first[d] + np.arange(len(keys))
 
         # From the longest contexts up: how well each context's data are explained.
-        own_weight, rest = [None] * len(levels), [None] * len(levels)
-        below = None
+        own_weight, rest, below = [None] * len(levels), [None] * len(levels), None
         for d in range(len(levels) - 1, -1, -1):
-            counts = levels[d][1].astype(np.float64)
-            split = _decisions(counts)
-            block = _block(split)
-            if below is None:
-                own_weight[d], explained, rest[d] = np.ones_like(block, np.float32), block, split.astype(np.float32)
-            else:
-                left, longer = counts, np.zeros_like(block)
-                np.subtract.at(left, parents[d + 1], levels[d + 1][1])
-                np.add.at(longer, parents[d + 1], below)
-                rest[d] = _decisions(left).astype(np.float32)
-                longer += _block(rest[d].astype(np.float64))
-                explained = np.logaddexp(block, longer) - np.log(2)
-                own_weight[d] = np.exp(block - np.log(2) - explained).astype(np.float32)
+            counts = levels[d][1]
+            explained, own_weight[d] = np.zeros((len(counts), 255)), np.ones((len(counts), 255), np.float32)
+            if below is not None:
+                # What follows longer contexts that are not kept counts as one more of them.
+                rest[d] = counts.copy()
+                np.subtract.at(rest[d], parents[d + 1], levels[d + 1][1])
+                np.add.at(explained, parents[d + 1], below)
+            for part in _slices(len(counts)):
+                block = _block(_decisions(counts[part]))
+                if below is None:
+                    explained[part] = block
+                else:
+                    longer = explained[part] + _block(_decisions(rest[d][part]))
+                    explained[part] = np.logaddexp(block, longer) - np.log(2)
+                    own_weight[d][part] = np.exp(block - np.log(2) - explained[part])
             below = explained
+        del below, explained
 
         # From the empty context down: the mix so far, the weight left, the last estimate seen.
         self.log10 = np.zeros((first[-1], 256), np.float32)
-        mixed, left, seen = np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)
+        above = [np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32), np.full((1, 255), 0.5, np.float32)]
         for d, (keys, counts) in enumerate(levels):
-            up = parents[d]
-            split = _decisions(counts)
-            met = split.sum(axis=-1) > 0
-            now = np.where(met, _one(split), seen[up])
-            # A decision that a context never met is left to the shorter context.
-            weight = np.where(met, own_weight[d], 1.0)
-            mixed, left, seen = mixed[up] + left[up] * weight * now, left[up] * (1 - weight), now
-            others = np.where(rest[d].sum(axis=-1) > 0, _one(rest[d]), seen)
-            one = np.clip(mixed + left * others, 1e-12, 1 - 1e-12)
-            log = np.zeros((len(keys), 1))
-            for bit in range(8):
-                here = one[:, 2**bit - 1 : 2 ** (bit + 1) - 1]
-                log = np.stack((log + np.log10(1 - here), log + np.log10(here)), axis=2).reshape(len(keys), 2 ** (bit + 1))
-            self.log10[first[d] : first[d + 1]] = log
+            here = [np.empty((len(keys), 255), np.float32) for _ in above]
+            for part in _slices(len(keys)):
+                mixed, left, seen = (x[parents[d][part]].astype(np.float64) for x in above)
+                split = _decisions(counts[part])
+                met = split.sum(axis=-1) > 0
+                seen = np.where(met, _one(split), seen)
+                # A decision that a context never met is left to the shorter context.
+                weight = np.where(met, own_weight[d][part], 1.0)
+                mixed, left = mixed + left * weight * seen, left * (1 - weight)
+                for kept, now in zip(here, (mixed, left, seen), strict=True):
+                    kept[part] = now
+                others = seen
+                if rest[d] is not None:
+                    split = _decisions(rest[d][part])
+                    others = np.where(split.sum(axis=-1) > 0, _one(split), seen)
+                one = np.clip(mixed + left * others, 1e-9, 1 - 1e-9)
+                log = np.zeros((len(one), 1))
+                for bit in range(8):
+                    chance = one[:, 2**bit - 1 : 2 ** (bit + 1) - 1]
+                    log = np.stack((log + np.log10(1 - chance), log + np.log10(chance)), axis=2).reshape(len(one), 2 ** (bit + 1))
+                self.log10[first[d] + part.start : first[d] + part.start + len(one)] = log
+            above = here
+            own_weight[d] = rest[d] = None
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -184,8 +200,10 @@ def context_tree(grams: DataFrame, share: int = CONTEXT_SHARE) -> ContextTree:
         rows = rows[np.argsort(contexts[rows])]
         place = np.full(len(depths), -1)
         place[rows] = np.arange(len(rows))
-        counts = np.zeros((max(len(rows), int(d == 0)), 256), np.float32)
         mine = place[owner] >= 0
+        # Single precision is exact for whole numbers below 2**24.
+        exact = np.float32 if times[mine].max(initial=0) < 2**24 else np.float64
+        counts = np.zeros((max(len(rows), int(d == 0)), 256), exact)
         counts[place[owner[mine]], follow[mine]] = times[mine]
         levels.append((contexts[rows] if len(rows) or d else np.zeros(1, np.uint64), counts))
     return ContextTree(levels)
