@@ -137,29 +137,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _likely(least: float):
-    """Pairs of one bucket, in different components, whose signatures agree in enough slots."""
+def _likely(least: float, best: bool):
+    """Pairs of one bucket, in different components, that may be as similar as ``least``.
+
+    Their sizes must allow it, and their signatures agree in nearly as many slots.
+
+    With ``best``, each text gets only its nearest partner of each other component.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
-            for row in zip(*(batch.column(n).to_pylist() for n in ("bucket", "i", "j", "block", "doc_id", "component", "signature")), strict=True):
+            for row in zip(*(batch.column(n).to_pylist() for n in ("bucket", "i", "j", "block", "doc_id", "component", "signature", "n_shingles")), strict=True):
                 if row[:3] != key:
-                    yield from _compare(held, least)
+                    yield from _compare(held, least, best)
                     key, held = row[:3], []
                 held.append(row)
-        yield from _compare(held, least)
+        yield from _compare(held, least, best)
 
     return run
 
 
-def _compare(rows: list[tuple], least: float) -> Iterator[pa.RecordBatch]:
+def _compare(rows: list[tuple], least: float, best: bool) -> Iterator[pa.RecordBatch]:
     if len(rows) < 2:
         return
     _, i, j, *_ = rows[0]
     block = np.array([r[3] for r in rows])
     ids, group = np.array([r[4] for r in rows]), np.array([r[5] for r in rows])
     marks = np.frombuffer(b"".join(r[6] for r in rows), np.uint16).reshape(len(rows), SLOTS)
+    sizes = np.array([r[7] for r in rows])
     left = np.flatnonzero(block == i)
     if len(np.unique(group)) == 1:
         return
@@ -170,12 +176,30 @@ def _compare(rows: list[tuple], least: float) -> Iterator[pa.RecordBatch]:
         if group[x] == main and i == j:
             continue
         others = (group != group[x]) & ((ids < ids[x]) | (group == main) if i == j else block == j)
-        others = np.flatnonzero(others)
-        near = others[(marks[others] == marks[x]).mean(axis=1) >= least]
+        others = np.flatnonzero(others & (np.minimum(sizes, sizes[x]) >= least * np.maximum(sizes, sizes[x]) - 1e-9))
+        alike = (marks[others] == marks[x]).mean(axis=1)
+        near = others[alike >= least - MARGIN]
+        if best and len(near):
+            near = near[np.argsort(-alike[alike >= least - MARGIN], kind="stable")]
+            near = near[np.unique(group[near], return_index=True)[1]]
         if len(near):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[near], ids[x])), pa.array(np.maximum(ids[near], ids[x]))], ["a", "b"])
 
 
+def _apart(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with signatures, in blocks to compare."""
+    members = shared.select("bucket", "doc_id", "size").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = members.join(split.select("bucket"), "bucket").join(marks.select("doc_id", "n_shingles", "signature"), "doc_id")
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    members = members.withColumn("other", other).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    members = members.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    return members.select("bucket", "i", "j", "block", "doc_id", "component", "signature", "n_shingles")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
@@ -217,19 +241,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = staged(_confirmed(pairs, sets, percent), "confirmed")
     groups = components(links)
 
-    members = shared.select("bucket", "doc_id", "size").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = members.join(split.select("bucket"), "bucket").join(marks.select("doc_id", "signature"), "doc_id")
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), parts - 1))
-    members = members.withColumn("other", other).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-    members = members.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    late = members.select("bucket", "i", "j", "block", "doc_id", "component", "signature").mapInArrow(_likely(percent / 100 - MARGIN), "a long, b long")
-    late = staged(late.distinct().join(pairs, ["a", "b"], "left_anti"), "late_pairs")
-    if not late.isEmpty():
-        groups = components(links.union(_confirmed(late, sets, percent)))
+    # Nearest partners join most of what is still apart; then every other pair has its turn.
+    for best in (True, False):
+        late = _apart(shared, groups, marks).mapInArrow(_likely(percent / 100, best), "a long, b long")
+        late = staged(late.distinct().join(pairs, ["a", "b"], "left_anti"), "late_pairs")
+        if not late.isEmpty():
+            links = staged(links.union(_confirmed(late, sets, percent)), "confirmed")
+            groups, pairs = components(links), pairs.union(late)
 
     same = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     same = same.select(*key, F.coalesce("component", "first_id").alias("component_id"))
