@@ -31,7 +31,7 @@ from riskline.session import work_folder, write_shared_file
 # Words at least this frequent enter the transducer, so there are at most as many.
 WORD_SHARE = 2**18
 # Encoded words that a Python worker remembers.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 # Longer words are merged one by one.
 SHORT = 40
 

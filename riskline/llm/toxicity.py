@@ -21,11 +21,13 @@ from riskline.llm.labelled import fitted, sigmoid
 from riskline.llm.staging import prepared
 from riskline.llm.text import LOWER, chunks, mix, words
 
-SAMPLE = 20_000
+SAMPLE = 5_000
 LANDMARKS = 256
 ROUNDS = 4
 # A triple may skip this many characters before each of its later letters; each costs a factor.
 GAP, DECAY = 2, 0.5
+# Texts are read in portions of about so many bytes; each byte gives up to nine triples.
+PORTION = 1_000_000
 
 # Letters as five bits: a to z, then the last bytes of other letters; 0 bounds a word.
 LETTER = np.zeros(256, np.uint8)
@@ -40,23 +42,27 @@ class Words:
     triples: np.ndarray
     values: np.ndarray
     owner: np.ndarray
+    cuts: np.ndarray
     count: int
-    keys: np.ndarray
     texts: list[np.ndarray]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each word's triples; words have length 1."""
         return np.bincount(self.owner, weights[self.triples] * self.values, self.count)
 
-    def dense(self, chosen: np.ndarray) -> np.ndarray:
-        """A row with all triples for each chosen word."""
-        place = np.full(self.count, -1)
-        place[chosen] = np.arange(len(chosen))
-        mine = place[self.owner] >= 0
-        out = np.zeros((len(chosen), 2**15), np.float32)
-        np.add.at(out, (place[self.owner[mine]], self.triples[mine]), self.values[mine].astype(np.float32))
+    def kernel(self, chosen: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+        """The similarity of each chosen word to each landmark (a column of triples)."""
+        out = np.zeros((len(chosen), landmarks.shape[1]), np.float32)
+        for row, word in enumerate(chosen.tolist()):
+            own = slice(self.cuts[word], self.cuts[word + 1])
+            out[row] = self.values[own] @ landmarks[self.triples[own]]
         return out
 
+    def dense(self, word: int) -> np.ndarray:
+        """All triples of one word."""
+        own = slice(self.cuts[word], self.cuts[word + 1])
+        return np.bincount(self.triples[own], self.values[own], 2**15).astype(np.float32)
+
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The distinct words of a chunk of texts, by their letters only.
@@ -98,10 +104,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
                 values.append(np.full(len(same), DECAY ** (reach - 2)))
                 owners.append(owner[same])
     triples, values, owners = (np.concatenate(x or [np.zeros(0, np.int64)]) for x in (triples, values, owners))
-    norm = np.sqrt(np.bincount(owners, values**2, len(keys)))
+    order = np.argsort(owners, kind="stable")
+    triples, values, owners = triples[order].astype(np.uint16), values[order].astype(np.float32), owners[order].astype(np.int32)
+    norm = np.sqrt(np.bincount(owners, values**2, len(keys))).astype(np.float32)
     bounds = np.searchsorted(text, np.arange(len(offsets)))
     texts = [which[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return Words(triples, values / np.maximum(norm, 1e-9)[owners], owners, len(keys), keys, texts)
+    return Words(triples, values / np.maximum(norm, np.float32(1e-9))[owners], owners, np.searchsorted(owners, np.arange(len(keys) + 1)), len(keys), texts)
 
 
 def features(found: Words, weights: np.ndarray) -> np.ndarray:
@@ -133,15 +141,13 @@ def learn(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     idle = np.zeros(2**15), np.array([0.0, 0.0, 0.0, 0.0])
     if labels.all() or not labels.any():
         return idle[0], np.array([0.0, 0.0, 0.0, 3.0 if len(labels) and labels.all() else -3.0 if len(labels) else 0.0])
-    parts = [words_of(data, offsets) for column in table["text"].chunks for _, _, data, offsets in chunks(column)]
+    parts = [words_of(data, offsets) for column in table["text"].chunks for _, _, data, offsets in chunks(column, PORTION)]
 
     # A first guess: how much more often toxic documents hold a triple than others do.
     seen, row = np.zeros((2, 2**15)), 0
     for part in parts:
-        order = np.argsort(part.owner, kind="stable")
-        cuts = np.searchsorted(part.owner[order], np.arange(part.count + 1))
         for own in part.texts:
-            held = np.unique(np.concatenate([part.triples[order[cuts[w] : cuts[w + 1]]] for w in np.unique(own)] or [np.zeros(0, np.int64)]))
+            held = np.unique(np.concatenate([part.triples[part.cuts[w] : part.cuts[w + 1]] for w in np.unique(own)] or [np.zeros(0, np.int64)]))
             seen[int(labels[row]), held] += 1
             row += 1
     toxic, others = labels.sum(), (~labels).sum()
@@ -150,7 +156,7 @@ def learn(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
     rng = np.random.default_rng(0)
     for _ in range(ROUNDS):
-        rows, signs, row = [], [], 0
+        found, row = [], 0
         for part in parts:
             scores, good, bad = part.scores(weights), [], []
             for own in part.texts:
@@ -160,24 +166,20 @@ def learn(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
                     else:
                         good += [own[scores[own].argmax()], rng.choice(own)]
                 row += 1
-            for chosen, sign in ((np.unique(bad), 1.0), (np.unique(good), -1.0)):
-                if len(chosen):
-                    rows.append(part.dense(chosen.astype(np.int64)))
-                    signs.append(np.full(len(chosen), sign))
-        x, y = np.concatenate(rows), np.concatenate(signs)
-        if len(x) > 12_000:
-            kept = rng.permutation(len(x))[:12_000]
-            x, y = x[kept], y[kept]
+            found.append((part, np.unique(np.array(bad, np.int64)), np.unique(np.array(good, np.int64))))
+        y = np.concatenate([np.repeat([1.0, -1.0], [len(bad), len(good)]) for _, bad, good in found])
         # Half of the landmarks are toxic words, as far as there are so many.
-        marks = np.concatenate([rng.permutation(np.flatnonzero(y == s))[: LANDMARKS // 2] for s in (1, -1)])
-        marks = x[marks]
-        values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+        words_at = [(part, word) for part, bad, good in found for word in [*bad.tolist(), *good.tolist()]]
+        chosen = np.concatenate([rng.permutation(np.flatnonzero(y == sign))[: LANDMARKS // 2] for sign in (1, -1)])
+        marks = np.stack([words_at[i][0].dense(words_at[i][1]) for i in chosen.tolist()], axis=1)
+        values, vectors = np.linalg.eigh((marks.T @ marks).astype(np.float64))
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        mapped = np.hstack(((x @ marks.T) @ root, np.ones((len(x), 1))))
+        mapped = np.concatenate([part.kernel(np.concatenate((bad, good)), marks) for part, bad, good in found]) @ root
+        mapped = np.hstack((mapped, np.ones((len(mapped), 1))))
         cost = np.where(y > 0, 1.0, min(1.0, max(0.2, (y > 0).sum() / (y < 0).sum()))) * 2
         machine = _machine(mapped, y, cost)
         # The landmarks' weights fold into one weight for each triple.
-        weights = marks.T @ (root @ machine[:-1])
+        weights = marks @ (root @ machine[:-1])
 
     x = np.concatenate([features(part, weights) for part in parts])
     x = np.hstack((x, np.ones((len(x), 1))))
@@ -193,7 +195,7 @@ def _scores(model: tuple[np.ndarray, np.ndarray]):
         weights, final = model
         for batch in batches:
             scores = [np.zeros(0)]
-            for _, _, data, offsets in chunks(batch.column("text")):
+            for _, _, data, offsets in chunks(batch.column("text"), PORTION):
                 scores.append(sigmoid(features(words_of(data, offsets), weights) @ final[:-1] + final[-1]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], ["doc_id", "score"])
 
