@@ -15,11 +15,15 @@ from riskline.schemas import PAYMENT_FIELDS, WIRE_SCHEMA
 
 # Accepted event times: date, "T" or a space, time, up to six fraction digits,
 # and an optional "Z" or +hh:mm / -hh:mm offset.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-UTC_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+UTC_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Accepted amounts: a decimal number with optional sign, fraction and exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+# Single quotes and a bare NaN are not JSON, though the parser can read them.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def body_text(value: Column) -> Column:
@@ -34,12 +38,12 @@ def parse_body(text: Column) -> Column:
     and arrays their JSON text; anything that is not a JSON object gives a
     struct of nulls.
     """
-    return F.from_json(text, WIRE_SCHEMA)
+    return F.from_json(text, WIRE_SCHEMA, STRICT_JSON)
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one readable JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.json_object_keys(text).isNotNull() & F.from_json(text, "map<string,string>", STRICT_JSON).isNotNull()
 
 
 def parse_event_time(text: Column) -> Column:

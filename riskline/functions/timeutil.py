@@ -18,7 +18,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(ts)
+    start = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(F.call_function("div", start, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def floor_time(ts: Column, seconds: int) -> Column:

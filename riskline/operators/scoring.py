@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskline.functions.parsing import STRICT_JSON
 from riskline.functions.rules import (
     ALERT_THRESHOLD,
     AMOUNT_RULE_CODES,
@@ -86,7 +87,7 @@ def consistency_violations(scored: DataFrame, rules: Sequence[Rule] = DEFAULT_RU
     """
     points = F.create_map(*[x for r in rules for x in (F.lit(r.code), F.lit(r.points))])
     ranks = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.code), F.lit(i))])
-    codes = F.from_json(F.col("risk_reasons"), T.ArrayType(T.StringType()))
+    codes = F.from_json(F.col("risk_reasons"), T.ArrayType(T.StringType()), STRICT_JSON)
     # from_json reads a bare string or number as a one-item list of text; only
     # a text starting with "[" is a list.
     is_list = F.coalesce(F.ltrim(F.col("risk_reasons")).startswith("["), F.lit(False)) & codes.isNotNull()

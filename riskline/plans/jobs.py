@@ -581,6 +581,21 @@ def _archived_days_filter(days: list[dt.date]):
     return cond
 
 
+def _with_expired_rows(spark: SparkSession, rows: DataFrame, archive_path: str) -> DataFrame:
+    """The rows to archive, with what the archive alone still holds of their days.
+
+    A payment that arrives after its day has expired must not replace the day.
+    """
+    gone = tables.expired_days(spark, archive_path)
+    if gone:
+        gone &= {r["event_date"] for r in rows.select(utc_date(F.col("event_time")).alias("event_date")).distinct().collect()}
+    if not gone:
+        return rows
+    held = tables.read_archive(spark, archive_path).filter(_archived_days_filter(sorted(gone)))
+    held = held.join(rows.select("transaction_id"), "transaction_id", "left_anti").select(*rows.columns)
+    return rows.unionByName(held.checkpoint(eager=True))  # the write replaces the files read here
+
+
 def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, profiles_table: str,
                       as_of: dt.datetime | str | None = None, retention_days: int = lifecycle.RETENTION_DAYS) -> DataFrame:
     """The nightly run: archive, upsert profiles, verify, expire.
@@ -598,7 +613,7 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
     checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     as_of = as_utc(as_of or _now())
     hot = tables.read_scored(spark, hot_table)
-    rows = lifecycle.with_archive_partitions(lifecycle.archive_candidates(hot, as_of))
+    rows = _with_expired_rows(spark, lifecycle.with_archive_partitions(lifecycle.archive_candidates(hot, as_of)), archive_path)
     manifest = lifecycle.archive_manifest(rows).select(
         F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int")).alias("event_date"),
         F.col("rows").alias("rows_archived"),
@@ -618,6 +633,7 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
         .agg(F.count(F.lit(1)).alias("profiles_written"))
     )
     expired = expire_partitions(spark, hot_table, tables.read_archive(spark, archive_path), as_of, retention_days)
+    tables.record_expired(expired, archive_path)
     return (
         manifest.join(per_day_profiles, "event_date", "left")
         .join(expired.select("event_date", F.lit(True).alias("expired")), "event_date", "left")

@@ -125,6 +125,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
+def record_expired(days: DataFrame, path: str) -> None:
+    """Remember beside the archive that these days (``event_date``) have left the hot table."""
+    days.select("event_date").write.mode("append").parquet(f"{path}/_expired")
+
+
+def expired_days(spark: SparkSession, path: str) -> set:
+    """Days of which the archive holds rows that the hot table no longer has."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_expired")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return set()
+    return {r["event_date"] for r in spark.read.schema("event_date date").parquet(str(folder)).distinct().collect()}
+
+
 def archive_day(df: DataFrame) -> DataFrame:
     """The UTC date spelled by the archive's directory columns, as ``archive_date``."""
     return df.withColumn(

@@ -82,6 +82,20 @@ def test_nightly_run_and_rerun(spark):
     assert _snapshot(spark, hot, profiles, archive) == before
 
 
+def test_late_payment_joins_an_expired_day(spark):
+    hot, profiles, archive = _setup(spark)
+    jobs.nightly_lifecycle(spark, hot, archive, profiles, AS_OF).collect()
+    day = (F.col("year") == "2024") & (F.col("month") == "01") & (F.col("day") == "30")
+    old = tables.read_archive(spark, archive).where(day).select(*SCORED_SCHEMA.fieldNames()).collect()
+    late = spark.createDataFrame([old[0].asDict() | {"transaction_id": "late"}], SCORED_SCHEMA)
+    tables.write_scored(late, hot)
+    jobs.nightly_lifecycle(spark, hot, archive, profiles, AS_OF).collect()
+    ids = [r["transaction_id"] for r in tables.read_archive(spark, archive).where(day).collect()]
+    assert sorted(ids) == sorted([r["transaction_id"] for r in old] + ["late"])
+    counts = spark.table(profiles).where("profile_date = '2024-01-30'").agg(F.sum("total_transactions")).first()
+    assert counts[0] == len(old) + 1
+
+
 def test_archive_without_candidates_leaves_the_archive_alone(spark):
     hot, _, archive = _setup(spark)
     scored = tables.read_scored(spark, hot)
