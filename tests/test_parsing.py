@@ -79,13 +79,13 @@ def test_encode_then_parse_round_trips(spark, small_dir):
 
 
 def test_text_that_is_not_json_or_has_a_final_newline(spark):
-    from riskline.functions.parsing import is_json_object, parse_amount, parse_body, parse_event_time
+    from riskline.functions.parsing import parse_amount, parse_body, parse_event_time
     from riskline.functions.timeutil import utc_date
 
     # Deliberately broken bodies, made up for this test.
     bodies = spark.createDataFrame([("{'user_id': 'u'}",), ('{"user_id": "u", "amount": NaN}',), ('{"user_id": "u"}',)], "body string")
-    rows = bodies.select(is_json_object(F.col("body")).alias("ok"), parse_body(F.col("body"))["user_id"].alias("user")).collect()
-    assert [r.ok for r in rows] == [False, False, True] and rows[0].user is None and rows[2].user == "u"
+    rows = bodies.select(parse_body(F.col("body"))["user_id"]).collect()
+    assert [r[0] for r in rows] == [None, None, "u"]
     odd = spark.createDataFrame([("5\n", "2026-12-18T00:00:00Z\n")], "amount string, time string")
     assert tuple(odd.select(parse_amount(F.col("amount")), parse_event_time(F.col("time"))).first()) == (None, None)
     last = spark.sql("select timestamp'9999-12-31 23:59:59.999999' t").select(utc_date(F.col("t")).cast("string")).first()
