@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskline.functions.timeutil import utc_date
 from riskline.schemas import ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA, PROFILE_SCHEMA, SCORED_COLUMNS, SCORED_SCHEMA
+from riskline.session import path_exists
 
 SCORED_TABLE = "scored_transactions"
 ALERTS_TABLE = "fraud_alerts"
@@ -132,10 +133,10 @@ def record_expired(days: DataFrame, path: str) -> None:
 
 def expired_days(spark: SparkSession, path: str) -> set:
     """Days of which the archive holds rows that the hot table no longer has."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_expired")
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    folder = f"{path}/_expired"
+    if not path_exists(spark, folder):
         return set()
-    return {r["event_date"] for r in spark.read.schema("event_date date").parquet(str(folder)).distinct().collect()}
+    return {r["event_date"] for r in spark.read.schema("event_date date").parquet(folder).distinct().collect()}
 
 
 def archive_day(df: DataFrame) -> DataFrame:

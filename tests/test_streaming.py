@@ -1,4 +1,4 @@
-"""Streams: admission with watermark and dedup, restarts, replays, stateful event-time features."""
+"""Streams: admission with watermark and dedup, restarts, replays, event-time features."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ import os
 import pytest
 
 from riskline.operators import features
-from riskline.session import ship_to_executors, work_folder
+from riskline.session import work_folder
 from riskline.sources.topic import read_record_stream
-from riskline.streaming import scorer, user_state
+from riskline.streaming import event_time, scorer
+from riskline.streaming.admission import ADMITTED_COLUMNS, Admission
 
 RECORD_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
                  "timestampType INT")
@@ -31,8 +32,11 @@ def _write_batches(spark, batches, folder=None, first=0):
     offset = first * 100
     for i, batch in enumerate(batches, start=first):
         rows = []
+        latest = max(ts for _, ts, _ in batch)
         for tid, ts, extra in batch:
-            rows.append((None, _body(tid, ts, **extra), "payments_raw", 0, offset, ts + dt.timedelta(seconds=1), 1))
+            fields = {k: v for k, v in extra.items() if k != "arrival"}
+            arrival = extra.get("arrival", latest + dt.timedelta(seconds=1))
+            rows.append((None, _body(tid, ts, **fields), "payments_raw", 0, offset, arrival, 1))
             offset += 1
         path = f"{folder}/batch={i:03d}"
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(path)
@@ -44,10 +48,8 @@ def _write_batches(spark, batches, folder=None, first=0):
 
 @pytest.fixture(scope="module")
 def stream_spark(spark):
-    ship_to_executors(spark)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
-    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     session.conf.set("spark.sql.session.timeZone", "UTC")
     return session
 
@@ -62,122 +64,97 @@ DEDUP_BATCHES = [
 ]
 
 
-def _admit(session, folder, bounded, out=None):
-    out = out or work_folder(session, "admitted")
-    source = read_record_stream(session, format="parquet", path=folder,
-                                options={"maxFilesPerTrigger": "1"}).drop("batch")
-    q = scorer.start_admission(source, out, out + "_checkpoint", trigger={"availableNow": True}, bounded=bounded)
-    q.awaitTermination()
-    return out, sorted(r["transaction_id"] for r in session.read.schema(scorer.ADMITTED_SCHEMA).parquet(out).collect())
+def _records(session, folder, files_per_trigger=1):
+    options = {"maxFilesPerTrigger": str(files_per_trigger)}
+    return read_record_stream(session, format="parquet", path=folder, options=options).drop("batch")
 
 
-def test_admission_drops_late_rows_and_repeats(stream_spark):
-    folder = _write_batches(stream_spark, DEDUP_BATCHES)
-    assert _admit(stream_spark, folder, False)[1] == ["a", "b", "c", "d", "e"]
+def _score(session, folder, files_per_trigger=1, root=None):
+    root = root or work_folder(session, "scoring-test")
+    records = _records(session, folder, files_per_trigger)
+    scorer.start_scoring(records, root, root + "/checkpoint", {"availableNow": True}).awaitTermination()
+    return root
 
 
-def test_admission_resumes_from_its_checkpoint(stream_spark):
+def _ids(rows):
+    return sorted(r["transaction_id"] for r in rows.select("transaction_id").collect())
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 5])
+def test_admission_is_the_same_for_every_trigger_size(stream_spark, files_per_trigger):
+    root = _score(stream_spark, _write_batches(stream_spark, DEDUP_BATCHES), files_per_trigger)
+    admitted = Admission(root).admitted(stream_spark)
+    assert _ids(admitted) == ["a", "b", "c", "d", "e"]
+    assert admitted.where("transaction_id = 'a'").first()["arrival_time"] == T + dt.timedelta(seconds=61)
+    assert _ids(scorer.read_scored(stream_spark, root + "/scored")) == ["a", "b", "c", "d", "e"]
+
+
+def test_scoring_resumes_from_its_checkpoint(stream_spark):
     # The stream stops after two micro-batches; three more arrive and it resumes.
     folder = _write_batches(stream_spark, DEDUP_BATCHES[:2])
-    out, first = _admit(stream_spark, folder, False)
-    assert first == ["a", "b", "c"]
+    root = _score(stream_spark, folder)
+    assert _ids(scorer.read_scored(stream_spark, root + "/scored")) == ["a", "b", "c"]
     _write_batches(stream_spark, DEDUP_BATCHES[2:], folder=folder, first=2)
-    assert _admit(stream_spark, folder, False, out=out)[1] == ["a", "b", "c", "d", "e"]
-
-
-def test_bounded_admission_forgets_old_ids(stream_spark):
-    folder = _write_batches(stream_spark, DEDUP_BATCHES)
-    assert _admit(stream_spark, folder, True)[1] == ["a", "a", "b", "c", "d", "e"]
-
-
-def test_replayed_micro_batch_replaces_its_rows(stream_spark, spark):
-    rows = [(f"t{i}", T + dt.timedelta(minutes=i), "u1", "d1", "VN", "m", 10.0, "USD", "failed", False,
-             T + dt.timedelta(minutes=i), T) for i in range(7)]
-    batch = spark.createDataFrame(rows, "transaction_id STRING, event_time TIMESTAMP, user_id STRING, device_id STRING, "
-                                        "country STRING, merchant_id STRING, amount DOUBLE, currency STRING, "
-                                        "payment_status STRING, is_international BOOLEAN, arrival_time TIMESTAMP, "
-                                        "micro_batch TIMESTAMP")
-    root = work_folder(spark, "replay-test")
-    handler = scorer.MicroBatchScorer(f"{root}/scored", f"{root}/alerts", "run1")
-    handler(batch, 3)
-    handler(batch, 3)
-    scored = scorer.read_scored_stream_table(spark, f"{root}/scored")
-    assert scored.count() == 7
-    # Seven failed payments of one user in one micro-batch: velocity and failure burst, 45 points, no alert.
+    _score(stream_spark, folder, root=root)
+    assert _ids(scorer.read_scored(stream_spark, root + "/scored")) == ["a", "b", "c", "d", "e"]
+
+
+def test_record_of_a_passed_interval_is_judged_with_the_latest(stream_spark):
+    # "slow" reached the broker in the first hour but is read two triggers later.
+    batches = [[("a", T, {})], [("b", T + dt.timedelta(hours=2), {})], [("c", T + dt.timedelta(hours=3), {})],
+               [("slow", T + dt.timedelta(minutes=1), {"arrival": T + dt.timedelta(minutes=2)}),
+                ("d", T + dt.timedelta(hours=3, minutes=1), {})]]
+    root = _score(stream_spark, _write_batches(stream_spark, batches))
+    assert _ids(Admission(root).admitted(stream_spark)) == ["a", "b", "c", "d"]
+
+
+def test_bounded_dedup_forgets_old_ids(stream_spark):
+    root = work_folder(stream_spark, "bounded-test")
+    records = _records(stream_spark, _write_batches(stream_spark, DEDUP_BATCHES))
+    scorer.start_bounded_dedup(records, root + "/out", root + "/ck", {"availableNow": True}).awaitTermination()
+    ids = _ids(stream_spark.read.parquet(root + "/out"))
+    assert ids.count("a") == 2 and set(ids) >= {"a", "b", "c", "d", "e"}
+
+
+def test_replayed_micro_batch_replaces_its_rows(stream_spark):
+    rows = [(f"t{i}", T + dt.timedelta(minutes=i), {"status": "failed"}) for i in range(7)]
+    records = stream_spark.read.parquet(_write_batches(stream_spark, [rows])).drop("batch")
+    root = work_folder(stream_spark, "replay-test")
+    handler = scorer.MicroBatchScorer(Admission(root))
+    for batch_id in (0, 0, 1):  # the third delivers the same records again under a new id
+        handler(records, batch_id)
+    scored = scorer.read_scored(stream_spark, f"{root}/scored")
+    assert _ids(scored) == [f"t{i}" for i in range(7)]
+    # Seven failed payments of one user in one interval: velocity and failure burst, 45 points, no alert.
     assert {r["risk_score"] for r in scored.collect()} == {45}
-    assert scorer.read_scored_stream_table(spark, f"{root}/alerts").count() == 0
-    handler(batch.limit(0), 4)
-    assert scorer.read_scored_stream_table(spark, f"{root}/scored").count() == 7
+    assert scorer.read_scored(stream_spark, f"{root}/alerts").count() == 0
+    handler(records.limit(0), 2)
+    assert scorer.read_scored(stream_spark, f"{root}/scored").count() == 7
 
 
-def test_stateful_features_equal_batch_features_for_any_split(stream_spark, spark):
+def test_streamed_features_equal_batch_features_for_any_split(stream_spark):
     batches = []
     for h in range(6):
         batch = []
         for k in range(4):
             ts = T + dt.timedelta(minutes=50 * h + 3 * k)
             status = "failed" if (h + k) % 3 else "success"
-            batch.append((f"h{h}k{k}", ts, {"user": "u1" if k % 2 else "u2", "amount": 10.0 * (k + 1),
-                                            "status": status, "country": ["VN", "JP", None][k % 3]}))
+            # One made-up amount is huge: it must not disturb the means of later windows.
+            amount = 1e17 if (h, k) == (1, 0) else 10.0 * (k + 1)
+            batch.append((f"h{h}k{k}", ts, {"user": "u1" if k % 2 else "u2", "amount": amount, "status": status,
+                                            "country": ["VN", "JP", None][k % 3]}))
         batches.append(batch)
     folder = _write_batches(stream_spark, batches)
-    results = []
-    for files_per_batch in ("1", "3"):
-        root = work_folder(spark, "features-test")
-        admitted_path = root + "/admitted"
-        source = read_record_stream(stream_spark, format="parquet", path=folder,
-                                    options={"maxFilesPerTrigger": files_per_batch}).drop("batch")
-        scorer.start_admission(source, admitted_path, root + "/ck1", trigger={"availableNow": True}).awaitTermination()
-        session = stream_spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", "2")
-        q = user_state.start_event_time_scoring(scorer.read_admitted_stream(session, admitted_path, max_files=2),
-                                                root + "/features", root + "/scored", root + "/alerts", root + "/ck2",
-                                                trigger={"availableNow": True})
-        q.awaitTermination()
-        user_state.flush(session, q, root + "/features", root + "/scored", root + "/alerts", root + "/ck2")
-        got = spark.read.parquet(root + "/features").select(*user_state.FEATURE_OUTPUT)
-        results.append(sorted(tuple(r) for r in got.collect()))
-        admitted = spark.read.schema(scorer.ADMITTED_SCHEMA).parquet(admitted_path)
-    assert results[0] == results[1]
-    assert len(results[0]) == 24
-    want = features.with_failure_streaks(features.with_event_time_features(admitted)).select(*user_state.FEATURE_OUTPUT)
-    assert results[0] == sorted(tuple(r) for r in want.collect())
-
-
-def test_release_in_chunks_matches_brute_force():
-    import pandas as pd
-
-    from tests.test_features import _brute, _payments
-
-    rows = [r for r in _payments(seed=11, n=300) if r[2] == "hot"]
-    want = _brute(rows)
-    frame = pd.DataFrame(rows, columns=["transaction_id", "event_time", "user_id", "device_id", "country",
-                                        "merchant_id", "amount", "currency", "payment_status", "is_international",
-                                        "arrival_time"])
-    frame["event_time"] = pd.to_datetime(frame["event_time"])
-    history = pd.DataFrame(columns=["_us", "_failed", "amount"])
-    countries, devices, streak = set(), set(), 0
-    buffer = frame.iloc[0:0]
-    got = {}
-    times = sorted(frame["event_time"])
-    cuts = [times[len(times) // 4], times[len(times) // 2], times[(3 * len(times)) // 4], None]
-    arrived = 0
-    for cut in cuts:
-        # Rows arrive in event-time order up to the cut; the watermark sits at the cut.
-        upto = len(frame) if cut is None else int((frame["event_time"] <= cut).sum())
-        buffer = pd.concat([buffer, frame.sort_values("event_time").iloc[arrived:upto]], ignore_index=True)
-        arrived = upto
-        watermark = None if cut is None else int(pd.Timestamp(cut, tz="UTC").value // 1000)
-        ready, buffer, history, countries, devices, streak = user_state.release(
-            buffer, history, countries, devices, streak, watermark)
-        for r in ready.itertuples(index=False):
-            got[r.transaction_id] = r
-    assert set(got) == set(want)
-    for tid, w in want.items():
-        r = got[tid]
-        assert (r.tx_count_5m, r.failed_count_5m, bool(r.is_new_country), bool(r.is_new_device), r.failure_streak) == (
-            w["tx_count_5m"], w["failed_count_5m"], w["is_new_country"], w["is_new_device"], w["failure_streak"]), tid
-        if w["avg_amount_30m"] is None:
-            assert r.avg_amount_30m != r.avg_amount_30m
-        else:
-            assert abs(r.avg_amount_30m - w["avg_amount_30m"]) < 1e-9
+    for files_per_trigger in (1, 4):
+        root = work_folder(stream_spark, "features-test")
+        event_time.start_event_time_scoring(_records(stream_spark, folder, files_per_trigger), root, root + "/ck",
+                                            {"availableNow": True}).awaitTermination()
+        handler = event_time.EventTimeScorer(Admission(root))
+        before = handler.features(stream_spark).count()
+        handler.finish(stream_spark)
+        got = sorted(tuple(r) for r in handler.features(stream_spark).select(*event_time.FEATURE_OUTPUT).collect())
+        assert before < len(got) == 24
+        admitted = Admission(root).admitted(stream_spark).select(*ADMITTED_COLUMNS)
+        want = features.with_failure_streaks(features.with_event_time_features(admitted))
+        assert got == sorted(tuple(r) for r in want.select(*event_time.FEATURE_OUTPUT).collect())
+        assert scorer.read_scored(stream_spark, root + "/scored").count() == 24
