@@ -64,3 +64,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster's file system."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def ship_to_executors(spark: SparkSession) -> str:
+    """Make this package importable by executor Python workers.
+
+    Zips the package into the shared checkpoint folder and adds it with
+    ``addPyFile`` (once per application).  Deployments that install the
+    package on every node, or pass it with ``--py-files``, do not need this.
+    """
+    import io
+    import os
+    import zipfile
+
+    import riskline
+
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_riskline_shipped", None)
+    if shipped:
+        return shipped
+    package_dir = os.path.dirname(riskline.__file__)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{work_folder(spark, 'package')}/riskline.zip"
+    write_shared_file(spark, archive, buffer.getvalue())
+    sc.addPyFile(archive)
+    sc._riskline_shipped = archive
+    return archive
