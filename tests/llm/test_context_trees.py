@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskline.llm.context_trees import DEPTH, END, ContextTree, score_texts
+from riskline.llm.context_trees import DEPTH, END, run_chances, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -22,7 +22,7 @@ class PlainTree:
 
     def __init__(self, texts):
         self.seen, self.children, self.known = {}, {}, {}
-        for text in texts:
+        for text, times in Counter(texts).items():
             line = bytes([END]) * DEPTH + text + bytes([END])
             for i in range(DEPTH, len(line)):
                 for d in range(DEPTH + 1):
@@ -31,7 +31,7 @@ class PlainTree:
                         self.children.setdefault(context[1:], set()).add(context)
                     for bit in range(8):
                         node = context, format(line[i], "08b")[:bit]
-                        self.seen.setdefault(node, [0, 0])[line[i] >> (7 - bit) & 1] += 1
+                        self.seen.setdefault(node, [0, 0])[line[i] >> (7 - bit) & 1] += times
 
     def block(self, context, prefix):
         zeros, ones = self.seen.get((context, prefix), (0, 0))
@@ -85,12 +85,25 @@ def test_scores_equal_the_plain_definitions(spark):
         assert rows[i].score == pytest.approx(plain.score(lowered(text)), rel=1e-4)
 
 
-def test_next_bytes_of_a_pruned_tree_are_a_distribution():
+def test_next_bytes_are_a_distribution(spark):
     rng = np.random.default_rng(0)
-    counts = rng.poisson(0.2, (4, 256)) * 9
-    levels = [(np.zeros(1, np.uint64), (counts.sum(axis=0) + 3)[None]), (np.array([65, 66, 67, 70], np.uint64), counts)]
-    tree = ContextTree(levels)
-    assert np.allclose((10.0 ** tree.log10[1:]).sum(axis=1), 1, atol=1e-4)
+    contexts = [int.from_bytes(c) for c in (b"abcde", b"xbcde", b"ababa", b"zzzzz")]
+    rows = [(c << 8 | b, int(n) * 9, 1) for c in contexts for b, n in enumerate(rng.poisson(0.2 * (c != contexts[3]), 256))]
+    found = run_chances(spark.createDataFrame(rows, "key long, count long, asked long")).collect()
+    for c in contexts:
+        chances = [10**r["log"] for r in found if r["key"] >> 8 == c]
+        assert len(chances) == 256 and sum(chances) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("held", [0, 100, 2**20])
+def test_rare_contexts_count_in_a_large_corpus(spark, held):
+    rng = random.Random(3)
+    rare = [prose(rng, 12) for _ in range(6)]
+    train = [prose(rng, 20)] * 9000 + rare
+    texts = [*rare, train[0], prose(rng, 9), rare[0][:20] + "?"]
+    plain = PlainTree([lowered(t) for t in train])
+    for row in score_texts(documents(spark, texts), documents(spark, train), held_runs=held).collect():
+        assert row.score == pytest.approx(plain.score(lowered(texts[row.doc_id])), rel=1e-6)
 
 
 def test_long_texts_and_empty_tables(spark):
