@@ -2,9 +2,9 @@
 
 A text block matches a template when it holds enough of the template's distinct
 words.  Template words are ordered by how many documents hold them, rarest
-first: a matching block must hold one of the first few (the prefix), must have
-enough words (the length), and enough of the template must be left from the
-first shared word on (the position).  Only blocks that pass are compared.
+first: a matching block must hold one of the first few (the prefix) and must have
+enough words (the length).  Only blocks that pass are compared.  Every block that
+matches is returned, so several statements in one text are all found.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ TEMPLATES = [
 
 THRESHOLD = 0.8
 
+MATCHES = "array<struct<label: string, first_word: bigint, last_word: bigint, containment: double>>"
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -64,8 +66,8 @@ def _starts(phrase: str) -> Column:
     return F.when(whole, places).otherwise(F.array().cast("array<int>"))
 
 
-def _containment(template: list[str], threshold: float) -> Column:
-    """The largest share of the template's words, rarest first, held by a matching block; else 0.
+def _matches(label: str, template: list[str], threshold: float) -> Column:
+    """All blocks that hold enough of the template's words, which are given rarest first.
 
     Blocks are twice as long as the template and half overlap, so any stretch of
     the template's length lies in one.
@@ -73,15 +75,20 @@ def _containment(template: list[str], threshold: float) -> Column:
     least, width = math.ceil(threshold * len(template)), len(template)
     prefix = template[: width - least + 1]
 
-    def share(k: Column) -> Column:
+    def compared(k: Column) -> Column:
         block = F.slice("words", k * width + 1, F.lit(2 * width))
-        # By prefix position: with the first i words missing, width - i may still be shared.
+        # Without any word of the prefix, fewer than the least number can be shared.
         possible = F.arrays_overlap(block, _literals(prefix)) & (F.size(F.array_distinct(block)) >= least)
-        return F.when(possible, F.size(F.array_intersect(_literals(template), block)) / float(width)).otherwise(0.0)
+        return F.struct(
+            F.lit(label).alias("label"),
+            (k * width).cast("long").alias("first_word"),
+            (F.least(k * width + 2 * width, F.size("words")) - 1).cast("long").alias("last_word"),
+            F.when(possible, F.size(F.array_intersect(_literals(template), block)) / float(width)).alias("containment"),
+        )
 
     blocks = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / width).cast("int"))
-    best = F.when(F.arrays_overlap("words", _literals(prefix)), F.array_max(F.transform(blocks, share)))
-    return F.when(best >= threshold, best).otherwise(0.0)
+    found = F.filter(F.transform(blocks, compared), lambda b: b["containment"] >= threshold)
+    return F.when(F.arrays_overlap("words", _literals(prefix)), found).otherwise(F.array().cast(MATCHES))
 
 
 def license_mentions(
@@ -96,9 +103,12 @@ def license_mentions(
     of digits, letters and non-ASCII characters, ASCII letters lower-cased.  Returns
     ``doc_id, n_words, n_base`` (places where a phrase stands), ``first_word`` and
     ``last_word`` (the first and last such place, else null), ``base_labels``,
-    ``labels`` (those of matching templates too; both sorted, comma-joined) and
-    ``score``: 1 with a phrase, else the best template's containment, 0 below the
-    threshold.  Null and empty texts have no words and no labels.
+    ``labels`` (those of matching templates too; both sorted, comma-joined),
+    ``score`` (1 with a phrase, else the best block's containment, 0 without a match)
+    and ``matches``: every block that matches a template, with its ``label``,
+    ``first_word``, ``last_word`` and ``containment``, in this order.  Neighbouring
+    blocks overlap, so both may hold one statement.  Word positions count from 0.
+    Null and empty texts have no words and no labels.
     """
     docs = _with_words(docs)
     known = sorted({w for _, t in templates for w in t.split()})
@@ -112,17 +122,16 @@ def license_mentions(
         F.size("words").cast("long").alias("n_words"),
         F.explode(F.array(F.struct(
             *(p.alias(label) for label, p in places.items()),
-            *(_containment(words, threshold).alias(f"template_{i}") for i, (_, words) in enumerate(ordered)),
+            F.array_sort(F.concat(*(_matches(label, words, threshold) for label, words in ordered))).alias("matches"),
         ))).alias("found"),
     )
     starts = F.concat(*(F.col(f"found.`{label}`") for label in phrases))
     base = [F.when(F.size(f"found.`{label}`") > 0, label) for label in phrases]
-    more = [F.when(F.col(f"found.template_{i}") > 0, label) for i, (label, _) in enumerate(ordered)]
+    base = F.array_compact(F.array(*base))
 
-    def text_of(labels: list[Column]) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
+    def text_of(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    best = F.greatest(*(F.col(f"found.template_{i}") for i in range(len(ordered))), F.lit(0.0))
     return found.select(
         "doc_id",
         "n_words",
@@ -130,8 +139,9 @@ def license_mentions(
         F.array_min(starts).cast("long").alias("first_word"),
         F.array_max(starts).cast("long").alias("last_word"),
         text_of(base).alias("base_labels"),
-        text_of(base + more).alias("labels"),
-        F.when(F.size(starts) > 0, 1.0).otherwise(best).alias("score"),
+        text_of(F.concat(base, "found.matches.label")).alias("labels"),
+        F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce(F.array_max("found.matches.containment"), F.lit(0.0))).alias("score"),
+        "found.matches",
     )
 
 

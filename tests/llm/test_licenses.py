@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 def expected(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
-    places, base, best, more = [], set(), 0.0, set()
+    places, base, best, more, matches = [], set(), 0.0, set(), []
     for label, phrase in PHRASES.items():
         parts = phrase.split()
         at = [i for i in range(len(words)) if words[i : i + len(parts)] == parts]
@@ -26,8 +26,9 @@ def expected(text):
             if share >= THRESHOLD:
                 more.add(label)
                 best = max(best, share)
+                matches.append((label, k, min(k + 2 * len(own), len(words)) - 1, share))
     score = 1.0 if places else best
-    return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), pytest.approx(score)
+    return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), pytest.approx(score), sorted(matches)
 
 
 def test_mentions_equal_a_plain_scan(spark):
@@ -45,5 +46,15 @@ def test_mentions_equal_a_plain_scan(spark):
         assert rows[i] == expected(text), text
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notice = dict(TEMPLATES[4:5])["gpl-3"]
+    size = len(notice.split())
+    text = " ".join([notice, *["filler"] * 5 * size, notice, *["filler"] * 5 * size, notice])
+    (row,) = license_mentions(documents(spark, [text])).collect()
+    for start in (0, 6 * size, 12 * size):
+        assert any(m.label == "gpl-3" and m.first_word <= start and m.last_word >= start + size - 1 for m in row.matches)
+    assert not any(2 * size <= m.first_word and m.last_word < 6 * size for m in row.matches)
+
+
 def test_empty_table(spark):
     assert license_mentions(documents(spark, ["a"]).limit(0)).collect() == []
