@@ -21,7 +21,7 @@ from riskline.llm.labelled import fitted, sigmoid
 from riskline.llm.staging import prepared
 from riskline.llm.text import LOWER, chunks, mix, words
 
-SAMPLE = 5_000
+SAMPLE = 20_000
 LANDMARKS = 256
 ROUNDS = 4
 # A triple may skip this many characters before each of its later letters; each costs a factor.

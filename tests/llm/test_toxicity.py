@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from riskline.llm.toxicity import toxicity_scores
+from riskline.llm.labelled import fitted
+from riskline.llm.staging import prepared
+from riskline.llm.toxicity import SAMPLE, toxicity_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 INSULTS = ["idiot", "moron", "worthless", "pathetic"]
@@ -41,3 +43,9 @@ def test_no_documents_or_one_kind_of_label(spark):
     assert [r.score for r in toxicity_scores(docs, docs, none).collect()] == [0.5, 0.5]
     clean = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
     assert all(r.score < 0.1 for r in toxicity_scores(docs, docs, clean).collect())
+
+
+def test_training_reads_many_labelled_texts(spark):
+    docs = documents(prepared(spark), ["a"] * 20_001)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    assert fitted(docs, labels, "toxic", SAMPLE, lambda table: table.num_rows) == 20_000
