@@ -213,7 +213,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Equal sets are merged by aggregation first.  Of the rest, each text is compared
     with the most central member of the buckets it is in, which settles large groups
     of near copies in linear work; afterwards the members of a bucket that are still
-    in separate components are compared, so no link is lost.
+    in separate components are compared if their signatures are near enough.  By a
+    binomial estimate this misses about 1 in 10000 pairs at a similarity of exactly
+    0.8, and fewer above.
     """
     spark = prepared(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
