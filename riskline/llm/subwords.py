@@ -12,6 +12,7 @@ import io
 import json
 import os
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -182,27 +183,32 @@ def frequent_words(docs: DataFrame, special: dict[str, int], share: int = WORD_S
 class Encoder:
     """Encodes words by what was met before, then the transducer, then exact merges."""
 
-    def __init__(self, vocabulary: Vocabulary, table: np.ndarray, outputs: np.ndarray, ends: np.ndarray):
+    def __init__(self, vocabulary: Vocabulary, outputs: np.ndarray, ends: np.ndarray, *table: np.ndarray):
         self.vocabulary, self.table, self.outputs, self.ends = vocabulary, table, outputs, ends
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Of each word met: its ids as 32-bit numbers, and its tokens joined by spaces.
+        self.ids: dict[str, bytes] = {}
+        self.spelled: dict[str, str] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Makes ``known`` cover the given words."""
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
-        self.known |= {w: (self.vocabulary.special[w],) for w in new if w in self.vocabulary.special}
-        new = [w for w in new if w not in self.known]
+        """Makes ``ids`` and ``spelled`` cover the given words."""
+        new = list(words - self.ids.keys())
+        if len(self.ids) + len(new) > REMEMBERED:
+            self.ids, self.spelled, new = {}, {}, list(words)
+        tokens = {w: (self.vocabulary.special[w],) for w in new if w in self.vocabulary.special}
+        new = [w for w in new if w not in tokens]
         raw = [w.encode() for w in new]
         short = [i for i, w in enumerate(raw) if len(w) <= SHORT and b"\0" not in w]
         unseen = set(range(len(raw)))
         if short and len(self.ends) > 1:
             for i, rank in zip(short, ranks(self.table, *_matrix([raw[i] for i in short])).tolist(), strict=True):
                 if rank >= 0:
-                    self.known[new[i]] = tuple(self.outputs[self.ends[rank] : self.ends[rank + 1]].tolist())
+                    tokens[new[i]] = tuple(self.outputs[self.ends[rank] : self.ends[rank + 1]].tolist())
                     unseen.discard(i)
         rest = sorted(unseen)
-        self.known |= zip([new[i] for i in rest], self.vocabulary.merge([raw[i] for i in rest]), strict=True)
+        tokens |= zip([new[i] for i in rest], self.vocabulary.merge([raw[i] for i in rest]), strict=True)
+        text = self.vocabulary.text
+        self.ids |= {w: array("i", own).tobytes() for w, own in tokens.items()}
+        self.spelled |= {w: " ".join([text[t] for t in own]) for w, own in tokens.items()}
 
 
 @cache
@@ -217,7 +223,6 @@ def _encoder(names: tuple[str, ...]) -> Encoder:
 def _encoded(names: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(names)
-        text = encoder.vocabulary.text
         for batch in batches:
             row = 0
             while row < len(batch):
@@ -227,12 +232,12 @@ def _encoded(names: tuple[str, ...]):
                     held += len(texts[-1])
                     row += 1
                 encoder.learn(set(chain.from_iterable(texts)))
-                known = encoder.known
-                ids = [list(chain.from_iterable(map(known.__getitem__, words))) for words in texts]
+                ids = [b"".join(map(encoder.ids.__getitem__, words)) for words in texts]
+                ends = np.cumsum([0, *(len(own) // 4 for own in ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, row - first),
-                    pa.array(ids, pa.list_(pa.int32())),
-                    pa.array([" ".join(map(text.__getitem__, own)) for own in ids], pa.string()),
+                    pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)),
+                    pa.array([" ".join(map(encoder.spelled.__getitem__, words)) for words in texts], pa.string()),
                 ], ["doc_id", "ids", "decoded"])
 
     return run
@@ -255,9 +260,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int64)
     folder = work_folder(spark, "transducer")
     files = {"vocabulary.json": description.encode()}
-    for name, array in {"words.npy": compiled(words), "tokens.npy": np.fromiter(chain.from_iterable(tokens), np.int32), "ends.npy": ends}.items():
+    arrays = [np.fromiter(chain.from_iterable(tokens), np.int32), ends, *compiled(words)]
+    for name, values in zip(("tokens.npy", "ends.npy", "keys.npy", "targets.npy", "skipped.npy"), arrays, strict=True):
         buffer = io.BytesIO()
-        np.save(buffer, array)
+        np.save(buffer, values)
         files[name] = buffer.getvalue()
     run = folder.rsplit("-", 1)[-1]
     for name, data in files.items():

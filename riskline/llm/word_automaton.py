@@ -11,14 +11,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-EDGE = np.dtype([("key", np.int64), ("target", np.int32), ("skipped", np.int32)])
+# For each transition its key, the state it leads to and the words it skips.
+Table = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def compiled(words: Sequence[bytes]) -> np.ndarray:
+def compiled(words: Sequence[bytes]) -> Table:
     """The transitions of the smallest automaton for sorted distinct words.
 
     Byte 0 must not occur in a word; it marks the end.  A transition's key is its
-    state times 256 plus its byte.  The last row's target is the first state.
+    state times 256 plus its byte.  The last one leads to the first state.
     """
     known: dict[tuple, int] = {}
     sizes: list[int] = []
@@ -46,18 +47,18 @@ def compiled(words: Sequence[bytes]) -> np.ndarray:
         path += [[] for _ in word[shared:]]
         last = word
     root = settled(path[0])
-    table = np.array([*sorted(edges), (np.iinfo(np.int64).max, root, 0)], EDGE)
-    return table
+    keys, targets, skipped = zip(*sorted(edges), (np.iinfo(np.int64).max, root, 0), strict=True)
+    return np.array(keys, np.int64), np.array(targets, np.int32), np.array(skipped, np.int32)
 
 
-def ranks(table: np.ndarray, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranks(table: Table, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The rank of each word among the compiled ones, or -1.
 
     ``letters`` has a row per word, its bytes followed by zeros (one at least).
     """
     rank = np.zeros(len(letters), np.int64)
-    state = np.full(len(letters), table["target"][-1], np.int64)
-    keys = np.ascontiguousarray(table["key"])
+    keys, targets, skipped = table
+    state = np.full(len(letters), targets[-1], np.int64)
     going = np.arange(len(letters))
     for place in range(letters.shape[1]):
         going = going[lengths[going] >= place]
@@ -66,6 +67,6 @@ def ranks(table: np.ndarray, letters: np.ndarray, lengths: np.ndarray) -> np.nda
         found = keys[edge] == wanted
         rank[going[~found]] = -1
         going, edge = going[found], edge[found]
-        state[going] = table["target"][edge]
-        rank[going] += table["skipped"][edge]
+        state[going] = targets[edge]
+        rank[going] += skipped[edge]
     return rank

@@ -39,7 +39,7 @@ def test_transducer_ranks_words_and_shares_suffixes():
     letters = np.array(asked, "S12").view(np.uint8).reshape(len(asked), -1)
     found = ranks(table, letters, np.array([len(w) for w in asked]))
     assert found.tolist() == [*range(len(words)), -1, -1, -1, -1]
-    assert len(table) < sum(len(w) for w in words) / 2
+    assert len(table[0]) < sum(len(w) for w in words) / 2
 
 
 def test_empty_table(spark):
