@@ -26,9 +26,10 @@ BANDS = 32
 # threshold (four deviations) are not worth an exact comparison.
 MARGIN = 0.14
 # Partners of one text that are compared with it in one group, and members of a
-# bucket that are compared with each other in one group.
+# bucket, and about how many shingles of theirs, that one task compares with others.
 PARTNERS = 64
 BLOCK = 2048
+BLOCK_SHINGLES = 2_000_000
 
 
 def superminhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
@@ -137,67 +138,67 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _likely(least: float, best: bool):
-    """Pairs of one bucket, in different components, that may be as similar as ``least``.
-
-    Their sizes must allow it, and their signatures agree in nearly as many slots.
-
-    With ``best``, each text gets only its nearest partner of each other component.
-    """
+def _links(percent: int):
+    """The links between members of one bucket that join components; rows arrive block by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
-            for row in zip(*(batch.column(n).to_pylist() for n in ("bucket", "i", "j", "block", "doc_id", "component", "signature", "n_shingles")), strict=True):
-                if row[:3] != key:
-                    yield from _compare(held, least, best)
-                    key, held = row[:3], []
+            for row in batch.to_pylist():
+                if (row["bucket"], row["i"], row["j"]) != key:
+                    yield _compare(held, percent)
+                    key, held = (row["bucket"], row["i"], row["j"]), []
                 held.append(row)
-        yield from _compare(held, least, best)
+        yield _compare(held, percent)
 
     return run
 
 
-def _compare(rows: list[tuple], least: float, best: bool) -> Iterator[pa.RecordBatch]:
-    if len(rows) < 2:
-        return
-    _, i, j, *_ = rows[0]
-    block = np.array([r[3] for r in rows])
-    ids, group = np.array([r[4] for r in rows]), np.array([r[5] for r in rows])
-    marks = np.frombuffer(b"".join(r[6] for r in rows), np.uint16).reshape(len(rows), SLOTS)
-    sizes = np.array([r[7] for r in rows])
-    left = np.flatnonzero(block == i)
-    if len(np.unique(group)) == 1:
-        return
-    # The members of the largest component need no comparison with each other.
-    values, counts = np.unique(group, return_counts=True)
-    main = values[counts.argmax()]
-    for x in range(len(rows)) if i == j else left:
-        if group[x] == main and i == j:
-            continue
-        others = (group != group[x]) & ((ids < ids[x]) | (group == main) if i == j else block == j)
-        others = np.flatnonzero(others & (np.minimum(sizes, sizes[x]) >= least * np.maximum(sizes, sizes[x]) - 1e-9))
-        alike = (marks[others] == marks[x]).mean(axis=1)
-        near = others[alike >= least - MARGIN]
-        if best and len(near):
-            near = near[np.argsort(-alike[alike >= least - MARGIN], kind="stable")]
-            near = near[np.unique(group[near], return_index=True)[1]]
-        if len(near):
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[near], ids[x])), pa.array(np.maximum(ids[near], ids[x]))], ["a", "b"])
-
-
-def _apart(shared: DataFrame, groups: DataFrame, marks: DataFrame) -> DataFrame:
-    """Members of buckets that hold several components, with signatures, in blocks to compare."""
-    members = shared.select("bucket", "doc_id", "size").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = members.join(split.select("bucket"), "bucket").join(marks.select("doc_id", "n_shingles", "signature"), "doc_id")
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), parts - 1))
-    members = members.withColumn("other", other).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+def _compare(rows: list[dict], percent: int) -> pa.RecordBatch:
+    """Links that join components of one bucket's members, confirmed on full sets.
+
+    Only pairs with near sizes and signatures are compared, and only in the first of
+    the buckets they share.
+    """
+    links: list[tuple[int, int]] = []
+    group = np.array([r["component"] for r in rows], np.int64)
+    if len(np.unique(group)) > 1:
+        bucket, i, j = rows[0]["bucket"], rows[0]["i"], rows[0]["j"]
+        block, ids = np.array([r["block"] for r in rows]), np.array([r["doc_id"] for r in rows])
+        marks = np.frombuffer(b"".join(r["signature"] for r in rows), np.uint16).reshape(len(rows), SLOTS)
+        sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
+        sizes = np.array([len(s) for s in sets])
+        earlier = [{b for b in r["visits"] if b < bucket} for r in rows]
+        for x in range(len(rows)) if i == j else np.flatnonzero(block == i).tolist():
+            others = (group != group[x]) & (ids < ids[x] if i == j else block == j)
+            others = np.flatnonzero(others & (100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x])))
+            alike = (marks[others] == marks[x]).mean(axis=1)
+            near = others[np.argsort(-alike, kind="stable")][: int((alike >= percent / 100 - MARGIN).sum())]
+            for y in near.tolist():
+                if group[y] != group[x] and earlier[x].isdisjoint(earlier[y]):
+                    at = np.searchsorted(sets[x], sets[y])
+                    both = int((sets[x][np.minimum(at, sizes[x] - 1)] == sets[y]).sum())
+                    if 100 * both >= percent * (sizes[x] + sizes[y] - both):
+                        links.append((int(ids[x]), int(ids[y])))
+                        group[group == group[y]] = group[x]
+    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+
+
+def _apart(shared: DataFrame, groups: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with their sets, in blocks to compare."""
+    members = shared.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.join(marks.select("doc_id", "n_shingles"), "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), parts.alias("parts"))
+    members = staged(members.join(split.where("low != high").select("bucket", "parts"), "bucket"), "apart")
+    # A text is in at most as many buckets as there are bands.
+    texts = members.groupBy("doc_id").agg(F.collect_list("bucket").alias("visits"))
+    texts = texts.join(marks.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = members.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).join(texts, "doc_id")
     members = members.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    return members.select("bucket", "i", "j", "block", "doc_id", "component", "signature", "n_shingles")
+    return members.select("bucket", "i", "j", "block", "doc_id", "component", "visits", "signature", "shingles")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -243,13 +244,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = staged(_confirmed(pairs, sets, percent), "confirmed")
     groups = components(links)
 
-    # Nearest partners join most of what is still apart; then every other pair has its turn.
-    for best in (True, False):
-        late = _apart(shared, groups, marks).mapInArrow(_likely(percent / 100, best), "a long, b long")
-        late = staged(late.distinct().join(pairs, ["a", "b"], "left_anti"), "late_pairs")
-        if not late.isEmpty():
-            links = staged(links.union(_confirmed(late, sets, percent)), "confirmed")
-            groups, pairs = components(links), pairs.union(late)
+    late = staged(_apart(shared, groups, marks, sets).mapInArrow(_links(percent), "a long, b long"), "late_links")
+    if not late.isEmpty():
+        groups = components(links.union(late))
 
     same = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     same = same.select(*key, F.coalesce("component", "first_id").alias("component_id"))
