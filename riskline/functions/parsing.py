@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskline.schemas import PAYMENT_FIELDS, WIRE_SCHEMA
 
@@ -36,14 +37,12 @@ def parse_body(text: Column) -> Column:
 
     Strings keep their content, numbers and booleans their JSON text, objects
     and arrays their JSON text; anything that is not a JSON object gives a
-    struct of nulls.
+    null struct.  Spark's parser ignores what follows the first value, so the text
+    is read as the first item of a list of two: anything more gives a longer list,
+    a shorter one or no list at all.
     """
-    return F.from_json(text, WIRE_SCHEMA, STRICT_JSON)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is one readable JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(WIRE_SCHEMA), STRICT_JSON)
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def parse_event_time(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.parsing import body_text, is_json_object, parse_body, typed_payment_columns
+from riskline.functions.parsing import body_text, parse_body, typed_payment_columns
 from riskline.schemas import PAYMENT_FIELDS, RECORD_POSITION
 
 REQUIRED_FIELDS = ("transaction_id", "user_id", "event_time")
@@ -64,12 +64,12 @@ def rejected_messages(records: DataFrame) -> DataFrame:
     decoded = records.select(
         *RECORD_POSITION,
         "value",
-        F.inline(F.array(F.struct(is_json_object(text).alias("_is_object"), parse_body(text).alias("_body")))),
+        F.inline(F.array(F.struct(parse_body(text).alias("_body")))),
     )
     typed = decoded.select(
         *RECORD_POSITION,
         "value",
-        "_is_object",
+        F.col("_body").isNotNull().alias("_is_object"),
         F.inline(F.array(F.struct(*typed_payment_columns("_body.")))),
     )
     reason = (

@@ -87,7 +87,7 @@ def top_risk_countries(rows: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
 def recent_high_risk(rows: DataFrame, high_risk: int = HIGH_RISK, k: int = RECENT_HIGH_RISK_ROWS) -> DataFrame:
     """The ``k`` newest rows scoring at least ``high_risk``."""
     hot = rows.filter(F.col("risk_score") >= high_risk)
-    return hot.orderBy(*newest_first(hot)).limit(k).select(*MONITORING_COLUMNS)
+    return hot.orderBy(*newest_first(hot), F.col("risk_score").desc()).limit(k).select(*MONITORING_COLUMNS)
 
 
 def daily_risk_summary(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
@@ -100,28 +100,30 @@ def daily_risk_summary(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> D
     )
 
 
-def monitoring_report(scored: DataFrame, as_of: dt.datetime | str, hours: float = LOOKBACK_HOURS,
-                      cap: int | None = ROW_CAP, high_risk: int = HIGH_RISK, top_k: int = TOP_COUNTRIES,
-                      recent_k: int = RECENT_HIGH_RISK_ROWS) -> dict[str, DataFrame]:
-    """All four monitoring results from one snapshot of the newest rows.
+def snapshot_report(snapshot: DataFrame) -> DataFrame:
+    """The four monitoring results as one table: ``section, rank, label, value`` and a payment's columns.
 
-    The capped snapshot is persisted so the four results read it once.
-    Call ``unpersist`` on ``report["snapshot"]`` when done.
+    ``kpi`` rows carry the numbers of ``risk_kpis``, ``band`` rows the payments per band, ``country``
+    rows the mean score of the top countries.  ``high_risk`` rows are payments, newest first, labelled
+    with their id; only they fill the payment columns.
     """
-    snapshot = latest_transactions(recent_transactions(scored, as_of, hours), cap).persist()
-    return monitoring_views(snapshot, high_risk, top_k, recent_k)
-
-
-def monitoring_views(snapshot: DataFrame, high_risk: int = HIGH_RISK, top_k: int = TOP_COUNTRIES,
-                     recent_k: int = RECENT_HIGH_RISK_ROWS) -> dict[str, DataFrame]:
-    """The four monitoring results over an already materialized snapshot."""
-    return {
-        "snapshot": snapshot,
-        "kpis": risk_kpis(snapshot, high_risk),
-        "bands": band_distribution(snapshot),
-        "top_countries": top_risk_countries(snapshot, top_k),
-        "recent_high_risk": recent_high_risk(snapshot, high_risk, recent_k),
+    payment = [c for c in MONITORING_COLUMNS if c != "transaction_id"]
+    kpis = risk_kpis(snapshot)
+    numbers = F.array(*(F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in kpis.columns))
+    by_label, newest = Window.orderBy("label"), Window.orderBy(*newest_first(snapshot), F.col("risk_score").desc())
+    bands = band_distribution(snapshot).select(F.col("risk_band").alias("label"), F.col("rows").cast("double").alias("value"))
+    sections = {
+        "kpi": kpis.select(F.posexplode(numbers).alias("place", "kpi")).select((F.col("place") + 1).alias("rank"), "kpi.*"),
+        "band": bands.withColumn("rank", F.row_number().over(by_label)),
+        "country": top_risk_countries(snapshot).select("rank", F.col("country").alias("label"), F.col("avg_risk_score").alias("value")),
+        "high_risk": recent_high_risk(snapshot).select(F.row_number().over(newest).alias("rank"),
+                                                       F.col("transaction_id").alias("label"), *payment),
     }
+    report = None
+    for name, rows in sections.items():
+        rows = rows.withColumn("section", F.lit(name))
+        report = rows if report is None else report.unionByName(rows, allowMissingColumns=True)
+    return report.select("section", "rank", "label", "value", *payment)
 
 
 def merchant_risk_daily(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:

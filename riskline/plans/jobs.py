@@ -26,7 +26,7 @@ from riskline.plans.catalog import (
     scratch_database,
     table_path,
 )
-from riskline.schemas import PROFILE_COLUMNS, SCORED_COLUMNS
+from riskline.schemas import ARCHIVE_PARTITIONS, PROFILE_COLUMNS, SCORED_COLUMNS
 from riskline.session import checkpoint_root, work_folder
 from riskline.sources import tables, topic
 
@@ -247,17 +247,13 @@ def batch_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_rescoring(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Re-score the whole topic and write the scored and alerts tables.
 
-    The scored rows are computed once and persisted for the two writes;
-    each write replaces only the event-date partitions it covers, so running
-    twice leaves the same tables.
+    Alerts are taken from the scored table once it is written.  Both writes replace only
+    the days the topic covers, so running twice leaves the same tables.
     """
     db = database or scratch_database(spark, "rescoring")[0]
-    scored = batch_scored(spark, tables_dir).persist()
-    try:
-        tables.write_scored(scored, f"{db}.{tables.SCORED_TABLE}")
-        tables.write_alerts(scoring.fraud_alerts(scored), f"{db}.{tables.ALERTS_TABLE}")
-    finally:
-        scored.unpersist()
+    days = tables.write_scored(batch_scored(spark, tables_dir), f"{db}.{tables.SCORED_TABLE}")
+    written = tables.read_scored(spark, f"{db}.{tables.SCORED_TABLE}").where(F.col("event_date").isin(sorted(days)))
+    tables.write_alerts(scoring.fraud_alerts(written), f"{db}.{tables.ALERTS_TABLE}", days)
     return spark.table(f"{db}.{tables.SCORED_TABLE}").select(*SCORED_COLUMNS)
 
 
@@ -374,36 +370,18 @@ def recent_high_risk(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
 
 
 def monitoring_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """The whole monitoring snapshot as one long table (section, position, label, value).
+    """The whole monitoring snapshot of the hot table as one long table."""
+    return live_report(_scored(spark, tables_dir), as_of)
+
+
+def live_report(scored: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """KPIs, bands, top countries and the newest high-risk payments of a scored table.
 
-    KPIs, the band histogram, the top countries and the recent high-risk
-    payments all come from one checkpointed snapshot of the newest rows.
+    All come from one checkpointed snapshot of the newest rows of the look-back window.
     """
-    checkpoint_root(spark)  # the snapshot is checkpointed to the shared folder
-    snapshot = latest_transactions(spark, tables_dir, as_of or _now()).checkpoint(eager=True)
-    report = monitoring.monitoring_views(snapshot)
-    kpis = report["kpis"]
-    kpi_rows = kpis.selectExpr(
-        "stack(4, 1, 'transactions', CAST(transactions AS DOUBLE), 2, 'high_risk', CAST(high_risk AS DOUBLE), "
-        "3, 'high_risk_pct', high_risk_pct, 4, 'avg_risk_score', avg_risk_score) AS (position, label, value)"
-    ).select(F.lit("kpi").alias("section"), "position", "label", "value")
-    bands = report["bands"].select(
-        F.lit("band").alias("section"),
-        F.lit(0).alias("position"),
-        F.col("risk_band").alias("label"),
-        F.col("rows").cast("double").alias("value"),
-    )
-    countries = report["top_countries"].select(
-        F.lit("top_country").alias("section"), F.col("rank").alias("position"),
-        F.col("country").alias("label"), F.col("avg_risk_score").alias("value"),
-    )
-    high = report["recent_high_risk"].select(
-        F.lit("recent_high_risk").alias("section"),
-        F.lit(0).alias("position"),
-        F.col("transaction_id").alias("label"),
-        F.col("risk_score").cast("double").alias("value"),
-    )
-    return kpi_rows.unionByName(bands).unionByName(countries).unionByName(high)
+    checkpoint_root(scored.sparkSession)  # the snapshot is checkpointed to the shared folder
+    recent = monitoring.recent_transactions(scored, as_of or _now())
+    return monitoring.snapshot_report(monitoring.latest_transactions(recent).checkpoint(eager=True))
 
 
 # ---------------------------------------------------------------------------
@@ -456,17 +434,14 @@ def user_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_scored_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite the days of a hot table that hold repeated ids, one row per id.
 
-    Only days holding a repeated id are read back and rewritten; the rest of
-    the table is untouched.  The repaired rows are checkpointed to the shared
-    folder before the overwrite, since a table cannot be rewritten from a
-    plan that still reads it.
+    Only days holding a repeated id are read back and rewritten; the rest of the table is
+    untouched.  A day whose rows all lose to copies on other days ends up empty.
     """
-    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
+    old = tables.day_parts(spark, table)
     hot = tables.read_scored(spark, table)
-    days = lifecycle.days_with_repeated_ids(hot)
-    affected = hot.join(days, "event_date", "left_semi")
-    repaired = lifecycle.dedup_scored(affected).checkpoint(eager=True)
-    tables.write_scored(repaired, table)
+    days = [r["event_date"] for r in lifecycle.days_with_repeated_ids(hot).collect()]  # one row per day
+    affected = hot.where(F.col("event_date").isin(days))
+    tables.replace_days(lifecycle.dedup_scored(affected), table, old=old, emptied=days)
     return spark.table(table).select(*SCORED_COLUMNS)
 
 
@@ -563,11 +538,12 @@ def expire_partitions(spark: SparkSession, hot_table: str, archive: DataFrame, a
     """
     checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     as_of = as_of or _now()
+    old = tables.day_parts(spark, hot_table)  # what a stream adds from now on is not verified and stays
     hot = tables.read_scored(spark, hot_table)
     verified = lifecycle.verify_archive(hot, archive, lifecycle.archive_cutoff(as_of))
     due = lifecycle.expirable_days(verified, as_of, retention_days).checkpoint(eager=True)
     days = [r["event_date"] for r in due.select("event_date").collect()]
-    tables.drop_partitions(spark, hot_table, "event_date", days)
+    tables.drop_days(spark, hot_table, days, old)
     return due
 
 
@@ -581,18 +557,16 @@ def _archived_days_filter(days: list[dt.date]):
     return cond
 
 
-def _with_expired_rows(spark: SparkSession, rows: DataFrame, archive_path: str) -> DataFrame:
-    """The rows to archive, with what the archive alone still holds of their days.
+def _with_archived_rows(spark: SparkSession, rows: DataFrame, archive_path: str) -> DataFrame:
+    """The rows to archive, with the archived payments that their days in the hot table lack.
 
-    A payment that arrives after its day has expired must not replace the day.
+    Writing replaces whole archive days, and the hot table may hold only a late payment of a day.
     """
-    gone = tables.expired_days(spark, archive_path)
-    if gone:
-        gone &= {r["event_date"] for r in rows.select(utc_date(F.col("event_time")).alias("event_date")).distinct().collect()}
-    if not gone:
-        return rows
-    held = tables.read_archive(spark, archive_path).filter(_archived_days_filter(sorted(gone)))
-    held = held.join(rows.select("transaction_id"), "transaction_id", "left_anti").select(*rows.columns)
+    key = [*ARCHIVE_PARTITIONS, "transaction_id"]
+    days = rows.select(F.make_date(*(F.col(c).cast("int") for c in ARCHIVE_PARTITIONS)).alias("day")).distinct()
+    days = sorted(r["day"] for r in days.collect())  # one row per day
+    held = tables.read_archive(spark, archive_path).where(_archived_days_filter(days))
+    held = held.join(rows.select(*key), key, "left_anti").select(*rows.columns)
     return rows.unionByName(held.checkpoint(eager=True))  # the write replaces the files read here
 
 
@@ -613,7 +587,7 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
     checkpoint_root(spark)  # checkpoint() below writes to the shared folder
     as_of = as_utc(as_of or _now())
     hot = tables.read_scored(spark, hot_table)
-    rows = _with_expired_rows(spark, lifecycle.with_archive_partitions(lifecycle.archive_candidates(hot, as_of)), archive_path)
+    rows = _with_archived_rows(spark, lifecycle.with_archive_partitions(lifecycle.archive_candidates(hot, as_of)), archive_path)
     manifest = lifecycle.archive_manifest(rows).select(
         F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int")).alias("event_date"),
         F.col("rows").alias("rows_archived"),
@@ -633,7 +607,6 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
         .agg(F.count(F.lit(1)).alias("profiles_written"))
     )
     expired = expire_partitions(spark, hot_table, tables.read_archive(spark, archive_path), as_of, retention_days)
-    tables.record_expired(expired, archive_path)
     return (
         manifest.join(per_day_profiles, "event_date", "left")
         .join(expired.select("event_date", F.lit(True).alias("expired")), "event_date", "left")
@@ -646,6 +619,27 @@ def nightly_lifecycle(spark: SparkSession, hot_table: str, archive_path: str, pr
     )
 
 
+def nightly_balance(spark: SparkSession, hot_table: str, archive_path: str, profiles_table: str,
+                    as_of: dt.datetime | str | None = None) -> DataFrame:
+    """The nightly run, with a row for each day that the hot table held before it or the archive holds after it.
+
+    ``stored_rows`` and ``streamed_rows`` are the hot rows before the run that batch runs and streams
+    wrote; ``archive_rows`` and ``hot_rows_left`` are those after it.
+    """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
+    stored = F.startswith(F.col(tables.WRITER), F.lit(tables.BATCH_RUN))
+    before = spark.table(hot_table).groupBy("event_date").agg(
+        F.count_if(stored).alias("stored_rows"), F.count_if(~stored).alias("streamed_rows")).checkpoint(eager=True)
+    run = nightly_lifecycle(spark, hot_table, archive_path, profiles_table, as_of).checkpoint(eager=True)
+    left = spark.table(hot_table).groupBy("event_date").agg(F.count("*").alias("hot_rows_left"))
+    day = F.make_date(*(F.col(c).cast("int") for c in ARCHIVE_PARTITIONS)).alias("event_date")
+    archived = tables.read_archive(spark, archive_path).groupBy(day).agg(F.count("*").alias("archive_rows"))
+    days = before.join(archived, "event_date", "full").join(left, "event_date", "left").join(run, "event_date", "left")
+    counts = ("stored_rows", "streamed_rows", "archive_rows", "profiles_written", "hot_rows_left")
+    return days.select("event_date", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+                       F.coalesce("expired", F.lit(False)).alias("expired"))
+
+
 def create_risk_tables(spark: SparkSession, tables_dir: str, database: str | None = None,
                        root: str | None = None) -> DataFrame:
     """Declare the scored, alerts and profile tables and load the hot table into them.

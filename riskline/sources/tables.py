@@ -2,7 +2,10 @@
 
 The scored and alerts tables are partitioned by the UTC event date and the
 profile table by profile date, so every job that replaces or expires data does
-it a whole day at a time.  Inside a day, rows are sorted on the columns the
+it a whole day at a time.  Below a day, the scored and alerts tables have one
+partition for each writer: a batch run or a stream's micro-batch.  So a stream
+adds to days that hold rows already, and a replayed micro-batch replaces only
+what it wrote itself.  Inside a partition, rows are sorted on the columns the
 readers filter on (band, country, user), which keeps Parquet min/max
 statistics selective.  The archive is a plain folder of zero-padded
 ``year=/month=/day=`` directories.
@@ -10,6 +13,7 @@ statistics selective.  The archive is a plain folder of zero-padded
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,10 @@ SCORED_TABLE = "scored_transactions"
 ALERTS_TABLE = "fraud_alerts"
 PROFILES_TABLE = "user_daily_profiles"
 
+# Which run or micro-batch wrote a row of the scored and alerts tables.
+WRITER = "written_by"
+BATCH_RUN = "run-"  # how the names of batch runs begin; streams have names of their own
+
 # Sort keys inside each day partition of each table.
 SCORED_CLUSTER = ("risk_band", "country", "user_id")
 ALERTS_CLUSTER = ("risk_score", "country", "user_id")
@@ -47,8 +55,8 @@ def create_risk_tables(spark: SparkSession, database: str, root: str | None = No
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(SCORED_SCHEMA)}, `event_date` date) "
-            f"USING parquet PARTITIONED BY (event_date)"
+            f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(SCORED_SCHEMA)}, `event_date` date, `{WRITER}` string) "
+            f"USING parquet PARTITIONED BY (event_date, {WRITER})"
         )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {profiles} ({_ddl(PROFILE_SCHEMA)}) USING parquet PARTITIONED BY (profile_date)")
     return [f"{database}.{t}" for t in (SCORED_TABLE, ALERTS_TABLE, PROFILES_TABLE)]
@@ -86,32 +94,68 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, cluster: S
             spark.conf.set(key, previous)
 
 
-def append_rows(df: DataFrame, table: str, partition_col: str, cluster: Sequence[str] = ()) -> None:
-    """Append rows to ``table``."""
-    spark = df.sparkSession
-    ordered = df.select(*_table_columns(spark, table)).sortWithinPartitions(partition_col, *cluster)
-    ordered.write.insertInto(table, overwrite=False)
+def day_parts(spark: SparkSession, table: str, writer: str | None = None) -> list[tuple[str, str]]:
+    """The day and writer of each partition of a scored or alerts table, or of one writer's."""
+    chosen = f" PARTITION ({WRITER} = '{writer}')" if writer else ""
+    names = [r["partition"].split("/") for r in spark.sql(f"SHOW PARTITIONS {table}{chosen}").collect()]
+    return [(day.split("=", 1)[1], by.split("=", 1)[1]) for day, by in names]
+
 
+def _drop_parts(spark: SparkSession, table: str, parts: Iterable[tuple[str, str]]) -> None:
+    specs = [f"PARTITION (event_date = '{day}', {WRITER} = '{by}')" for day, by in parts]
+    if specs:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
 
-def write_scored(scored: DataFrame, table: str) -> None:
-    """Replace the event-date partitions that ``scored`` covers."""
-    replace_partitions(with_event_date(scored), table, "event_date", SCORED_CLUSTER)
 
+def append_rows(scored: DataFrame, table: str, writer: str, cluster: Sequence[str] = SCORED_CLUSTER) -> None:
+    """Add rows to a scored or alerts table as one writer's, in place of what that writer added before.
 
-def write_alerts(alerts: DataFrame, table: str) -> None:
-    replace_partitions(with_event_date(alerts), table, "event_date", ALERTS_CLUSTER)
+    Rows of other writers stay, also on the same days, so repeating the call changes nothing.
+    """
+    spark = scored.sparkSession
+    _drop_parts(spark, table, day_parts(spark, table, writer))
+    rows = with_event_date(scored).withColumn(WRITER, F.lit(writer)).select(*_table_columns(spark, table))
+    rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *cluster).write.insertInto(table)
+
+
+def replace_days(scored: DataFrame, table: str, cluster: Sequence[str] = SCORED_CLUSTER,
+                 old: Sequence[tuple[str, str]] | None = None, emptied: Iterable = ()) -> set[str]:
+    """Replace the days that ``scored`` has rows for, and clear the ``emptied`` ones; other days stay.
+
+    Returns the days replaced.
+
+    The old partitions (``old``, or all there are) go after the new rows are written, so the rows
+    may come from the table itself.  List them before reading the table if a stream may add to it
+    meanwhile.  A run that stops in between leaves both; the next one removes the old.
+    """
+    spark = scored.sparkSession
+    old = day_parts(spark, table) if old is None else old
+    writer = f"{BATCH_RUN}{uuid.uuid4().hex[:12]}"
+    append_rows(scored, table, writer, cluster)
+    days = {day for day, _ in day_parts(spark, table, writer)} | {str(day) for day in emptied}
+    _drop_parts(spark, table, [part for part in old if part[0] in days])
+    return days
+
+
+def write_scored(scored: DataFrame, table: str) -> set[str]:
+    """Replace the days that ``scored`` covers, and return them."""
+    return replace_days(scored, table)
+
+
+def write_alerts(alerts: DataFrame, table: str, days: Iterable | None = None) -> None:
+    """Replace the alerts of the given days, or of all, also where none are left."""
+    old = day_parts(alerts.sparkSession, table)
+    replace_days(alerts, table, ALERTS_CLUSTER, old, {day for day, _ in old} if days is None else days)
 
 
 def write_profiles(profiles: DataFrame, table: str) -> None:
     replace_partitions(profiles, table, "profile_date", PROFILES_CLUSTER)
 
 
-def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterable) -> int:
-    """Drop whole partitions of a managed table (their files go with them)."""
-    specs = [f"PARTITION (`{column}` = '{v}')" for v in values]
-    if specs:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")
-    return len(specs)
+def drop_days(spark: SparkSession, table: str, days: Iterable, old: Sequence[tuple[str, str]] | None = None) -> None:
+    """Drop days of a scored or alerts table with their files, or only the ``old`` partitions of them."""
+    days = {str(day) for day in days}
+    _drop_parts(spark, table, [part for part in (day_parts(spark, table) if old is None else old) if part[0] in days])
 
 
 def read_scored(spark: SparkSession, table: str, columns: Sequence[str] = SCORED_COLUMNS) -> DataFrame:
@@ -122,23 +166,12 @@ def read_scored(spark: SparkSession, table: str, columns: Sequence[str] = SCORED
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive with ``year``, ``month`` and ``day`` as zero-padded text."""
+    """Read the archive with ``year``, ``month`` and ``day`` as zero-padded text; empty if there is none yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
-def record_expired(days: DataFrame, path: str) -> None:
-    """Remember beside the archive that these days (``event_date``) have left the hot table."""
-    days.select("event_date").write.mode("append").parquet(f"{path}/_expired")
-
-
-def expired_days(spark: SparkSession, path: str) -> set:
-    """Days of which the archive holds rows that the hot table no longer has."""
-    folder = f"{path}/_expired"
-    if not path_exists(spark, folder):
-        return set()
-    return {r["event_date"] for r in spark.read.schema("event_date date").parquet(folder).distinct().collect()}
-
-
 def archive_day(df: DataFrame) -> DataFrame:
     """The UTC date spelled by the archive's directory columns, as ``archive_date``."""
     return df.withColumn(

@@ -96,6 +96,50 @@ def test_late_payment_joins_an_expired_day(spark):
     assert counts[0] == len(old) + 1
 
 
+def test_late_payment_joins_a_day_that_only_the_archive_holds(spark):
+    hot, profiles, archive = _setup(spark)
+    rows = lifecycle.with_archive_partitions(spark.createDataFrame(_hot_rows()[:3], SCORED_SCHEMA))
+    tables.write_archive(rows, archive)
+    late = spark.createDataFrame([("late", *_hot_rows()[0][1:])], SCORED_SCHEMA)
+    tables.write_scored(late, hot)  # the only row of its day in the hot table
+    for _ in range(2):
+        balance = {r["event_date"]: r for r in jobs.nightly_balance(spark, hot, archive, profiles, AS_OF).collect()}
+        day = balance[dt.date(2024, 1, 30)]
+        assert (day["archive_rows"], day["hot_rows_left"]) == (4, 0)
+    ids = [r["transaction_id"] for r in tables.read_archive(spark, archive).collect()]
+    assert sorted(ids) == ["a", "b", "c", "d", "late"]
+
+
+def test_repair_empties_a_day_whose_rows_all_lose(spark):
+    hot, _, _ = _setup(spark)
+    first, second, *_ = _hot_rows()
+    lost = (second[0], first[1] + dt.timedelta(days=300), *second[2:10], 10, "low", "[]")
+    tables.append_rows(spark.createDataFrame([lost], SCORED_SCHEMA), hot, "run-again")
+    rows = jobs.repair_scored_table(spark, hot).collect()
+    assert sorted((r["transaction_id"], r["risk_score"]) for r in rows) == [("a", 0), ("b", 75), ("c", 70), ("d", 0), ("e", 0)]
+
+
+def test_rebuilt_alerts_leave_no_stale_day(spark):
+    hot, _, _ = _setup(spark)
+    alerts = hot.replace(tables.SCORED_TABLE, tables.ALERTS_TABLE)
+    rows = spark.createDataFrame(_hot_rows(), SCORED_SCHEMA)
+    tables.write_alerts(rows, alerts)
+    tables.write_alerts(rows.where("transaction_id = 'b'"), alerts)
+    assert [r["transaction_id"] for r in spark.table(alerts).collect()] == ["b"]
+
+
+def test_snapshot_report(spark):
+    report = monitoring.snapshot_report(spark.createDataFrame(_hot_rows(), SCORED_SCHEMA)).collect()
+    found = {(r["section"], r["rank"]): (r["label"], r["value"]) for r in report}
+    assert found == {
+        ("kpi", 1): ("transactions", 5.0), ("kpi", 2): ("high_risk", 1.0), ("kpi", 3): ("high_risk_pct", 20.0),
+        ("kpi", 4): ("avg_risk_score", 29.0), ("band", 1): ("high", 2.0), ("band", 2): ("low", 3.0),
+        ("country", 1): ("JP", 72.5), ("country", 2): ("SG", 0.0), ("country", 3): ("VN", 0.0), ("high_risk", 1): ("b", None),
+    }
+    payment = next(r for r in report if r["section"] == "high_risk")
+    assert (payment["user_id"], payment["amount"], payment["risk_score"]) == ("u1", 500.0, 75)
+
+
 def test_archive_without_candidates_leaves_the_archive_alone(spark):
     hot, _, archive = _setup(spark)
     scored = tables.read_scored(spark, hot)

@@ -78,6 +78,19 @@ def test_encode_then_parse_round_trips(spark, small_dir):
     assert back.exceptAll(scored).count() == 0 and scored.exceptAll(back).count() == 0
 
 
+def test_only_one_whole_object_is_readable(spark):
+    from riskline.functions.parsing import parse_body
+
+    # Deliberately broken bodies, made up for this test.
+    one = '{"user_id": "u"}'
+    broken = [one + " junk", one + one, one + "," + one, one + "]", one + "],[" + one, "[" + one + "]", "[1]", "1", '"x"', "null",
+              "", " ", "{bad", '{"user_id": "u"', "{'user_id': 'u'}", ",", "]", None]
+    good = [one, f" {one}\n", "{}", '{"user_id": {"a": [1, "]"]}}', '{"note": "}] ,{}"}']
+    frame = spark.createDataFrame([(i, b) for i, b in enumerate(good + broken)], "i int, body string")
+    rows = frame.orderBy("i").select(parse_body(F.col("body")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(broken)
+
+
 def test_text_that_is_not_json_or_has_a_final_newline(spark):
     from riskline.functions.parsing import parse_amount, parse_body, parse_event_time
     from riskline.functions.timeutil import utc_date

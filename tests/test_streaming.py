@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
 import pytest
 
 from riskline.operators import features
+from riskline.schemas import SCORED_SCHEMA
 from riskline.session import work_folder
+from riskline.sources import tables
 from riskline.sources.topic import read_record_stream
 from riskline.streaming import event_time, scorer
 from riskline.streaming.admission import ADMITTED_COLUMNS, Admission
@@ -73,6 +76,7 @@ def _score(session, folder, files_per_trigger=1, root=None):
     root = root or work_folder(session, "scoring-test")
     records = _records(session, folder, files_per_trigger)
     scorer.start_scoring(records, root, root + "/checkpoint", {"availableNow": True}).awaitTermination()
+    scorer.MicroBatchScorer(Admission(root)).finish(session)
     return root
 
 
@@ -123,15 +127,46 @@ def test_replayed_micro_batch_replaces_its_rows(stream_spark):
     handler = scorer.MicroBatchScorer(Admission(root))
     for batch_id in (0, 0, 1):  # the third delivers the same records again under a new id
         handler(records, batch_id)
+    handler.finish(stream_spark)
     scored = scorer.read_scored(stream_spark, f"{root}/scored")
     assert _ids(scored) == [f"t{i}" for i in range(7)]
     # Seven failed payments of one user in one interval: velocity and failure burst, 45 points, no alert.
     assert {r["risk_score"] for r in scored.collect()} == {45}
     assert scorer.read_scored(stream_spark, f"{root}/alerts").count() == 0
     handler(records.limit(0), 2)
+    handler.finish(stream_spark)
     assert scorer.read_scored(stream_spark, f"{root}/scored").count() == 7
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 2])
+def test_scores_do_not_depend_on_where_triggers_cut(stream_spark, files_per_trigger):
+    # Seven failed payments of one hour arrive in two files.
+    rows = [(f"t{i}", T + dt.timedelta(minutes=i), {"status": "failed"}) for i in range(7)]
+    root = _score(stream_spark, _write_batches(stream_spark, [rows[:3], rows[3:]]), files_per_trigger)
+    assert {r["risk_score"] for r in scorer.read_scored(stream_spark, f"{root}/scored").collect()} == {45}
+
+
+def test_stream_adds_to_days_that_hold_rows(stream_spark):
+    db = f"live_{uuid.uuid4().hex[:8]}"
+    hot, alerts, _ = tables.create_risk_tables(stream_spark, db, work_folder(stream_spark, "live-test"))
+    old = [("old", T, "u9", None, "VN", "m", 1.0, "USD", "success", False, 80, "high", "[]")]
+    for table in (hot, alerts):
+        tables.append_rows(stream_spark.createDataFrame(old, SCORED_SCHEMA), table, "run-1")
+    # Large foreign failures in a burst raise an alert; the amounts are made up.
+    risky = {"status": "failed", "country": "JP", "amount": 2500.0}
+    batches = [[(f"t{i}", T + dt.timedelta(minutes=i), risky) for i in range(7)], [("next", T + dt.timedelta(hours=2), {})]]
+    records = [stream_spark.read.parquet(_write_batches(stream_spark, [b])).drop("batch") for b in batches]
+    handler = scorer.MicroBatchScorer(Admission(work_folder(stream_spark, "live-test")), database=db)
+    for batch_id in (0, 1, 1):
+        handler(records[batch_id], batch_id)
+    assert _ids(stream_spark.table(hot)) == ["old", *(f"t{i}" for i in range(7))]
+    for _ in range(2):
+        handler.finish(stream_spark)
+    assert _ids(stream_spark.table(hot)) == ["next", "old", *(f"t{i}" for i in range(7))]
+    assert _ids(stream_spark.table(alerts)) == ["old", *(f"t{i}" for i in range(7))]
+    assert stream_spark.table(hot).where("transaction_id = 'old'").first()["risk_score"] == 80
+
+
 def test_streamed_features_equal_batch_features_for_any_split(stream_spark):
     batches = []
     for h in range(6):
