@@ -45,6 +45,12 @@ def parse_body(text: Column) -> Column:
     return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
+def json_list(text: Column) -> Column:
+    """The items of a JSON list as text; null when the whole text is not one list."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<string>>", STRICT_JSON)
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp; text without an offset is read as UTC."""
     with_offset = F.when(text.rlike(UTC_OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))

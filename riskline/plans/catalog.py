@@ -19,6 +19,7 @@ PAYMENT_MESSAGES = "payment_messages"
 SCORED_TRANSACTIONS = "scored_transactions"
 ARCHIVED_TRANSACTIONS = "archived_transactions"
 USER_DAILY_PROFILES = "user_daily_profiles"
+PAYMENT_OUTCOMES = "payment_outcomes"
 
 
 def table_path(folder: str, name: str) -> str:

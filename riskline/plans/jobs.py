@@ -10,6 +10,7 @@ wrote as read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -445,6 +446,24 @@ def repair_scored_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*SCORED_COLUMNS)
 
 
+def add_missing_payments(spark: SparkSession, scored: DataFrame, database: str) -> DataFrame:
+    """Add the scored payments that the hot table lacks, and their alerts; returns those added.
+
+    Meant for payments that a stream dropped as late.  Rows in the table stay as they are, so a
+    second run adds nothing.
+    """
+    checkpoint_root(spark)  # checkpoint() below writes to the shared folder
+    hot, alerts = f"{database}.{tables.SCORED_TABLE}", f"{database}.{tables.ALERTS_TABLE}"
+    missing = scored.join(spark.table(hot).select("transaction_id"), "transaction_id", "left_anti").select(*SCORED_COLUMNS).checkpoint(eager=True)
+    writer = f"late-{uuid.uuid4().hex[:12]}"
+    # Alerts first: the hot table tells what is still missing if a run stops in between.
+    known = spark.table(alerts).select("transaction_id")
+    new_alerts = scoring.fraud_alerts(missing).join(known, "transaction_id", "left_anti").checkpoint(eager=True)
+    tables.append_rows(new_alerts, alerts, writer, tables.ALERTS_CLUSTER)
+    tables.append_rows(missing, hot, writer)
+    return missing
+
+
 # ---------------------------------------------------------------------------
 # Lifecycle
 
