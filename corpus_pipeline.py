@@ -2,6 +2,10 @@
 
 Toxic documents go, of equal and of nearly equal texts one stays, sources are mixed to
 their weights, and the texts are encoded.  Each stage is written before the next.
+
+``doc_id`` is unique when documents come in; mixing repeats whole documents.  Null texts count
+as empty, and empty texts are equal to each other.  Other columns are kept until the texts are
+encoded, whatever their names.  An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -43,8 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mixture(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies.hint("shuffle_hash"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    # The documents' own columns stay inside a struct, where no name can clash.
+    taken = docs.select("doc_id", F.struct("*").alias("document")).join(copies.hint("shuffle_hash"), "doc_id")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     near = [edited(rng, t, 1) for t in clean[20:30]]
     texts = [*clean, *toxic, *copies, *near, *ODD_TEXTS]
     docs = documents(spark, texts, [f"s{i % 3}" for i in range(len(texts))])
+    # Columns with names that stages use themselves.
+    docs = docs.selectExpr("*", "doc_id AS copies", "'x' AS copy", "0 AS score", "'y' AS document", "true AS kept")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     marked = spark.createDataFrame([(i, int(120 <= i < 160)) for i in range(160) if i % 5], "doc_id long, toxic int")
     marked.write.parquet(f"{tmp_path}/labels.parquet")
@@ -35,5 +37,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert set(kept["mix_sources"]) <= set(kept["drop_near_copies"])
     assert max(map(kept["mix_sources"].count, set(kept["mix_sources"]))) <= 3
 
+    assert docs.where("copies != doc_id OR copy != 'x' OR score != 0 OR document != 'y' OR NOT kept").isEmpty()
+
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in encoded.collect()) == sorted(kept["mix_sources"])
+
+
+def test_empty_tables(spark, tmp_path):
+    documents(spark, ["a"]).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
