@@ -112,7 +112,8 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         valid.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("value").alias("distinct_bodies"),
+            # Digests tell bodies apart; the bodies themselves need not be shuffled.
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_bodies"),
             F.min("timestamp").alias("first_arrival"),
             F.max("timestamp").alias("last_arrival"),
         )

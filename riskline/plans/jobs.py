@@ -131,12 +131,12 @@ def parse_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed record with typed event time, amount and international flag."""
-    return stage_records(spark, tables_dir)
+    return ingest.normalize_payments(parse_payments(spark, tables_dir))
 
 
 def valid_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records that carry an id, a user and a usable event time."""
-    return ingest.valid_payments(stage_records(spark, tables_dir))
+    return ingest.valid_payments(normalize_payments(spark, tables_dir))
 
 
 def dedup_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
