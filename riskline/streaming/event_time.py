@@ -3,13 +3,15 @@
 An admitted payment waits until the watermark passes its event time; nothing
 admitted later can then precede it, so its features are final.  A trigger
 releases the payments due and computes their features with the batch
-functions, which spread a heavy user over many tasks.  From earlier triggers
-it reads
+functions, which spread a heavy user over many tasks.  From the trigger before it
+reads
 
-* the admitted payments of the last half hour, for the rolling windows;
-* ``first_seen``: which countries and devices each user has had;
+* ``held``: the admitted payments that still wait, and those of the last half
+  hour before the watermark, for the rolling windows;
 * ``open_streaks``: users whose last released payments failed, and how many.
 
+Which countries and devices each user has had lies in keyed state, ``first_seen``.
+
 The results equal the batch features over all admitted payments, however the
 stream is cut.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskline.functions.timeutil import MICROS_PER_SECOND, utc_date
+from riskline.functions.timeutil import MICROS_PER_SECOND
 from riskline.operators.features import (
     BASELINE_SECONDS,
     is_failed,
@@ -31,8 +33,9 @@ from riskline.operators.features import (
     with_rolling_features,
 )
 from riskline.streaming.admission import ADMITTED_DDL, Admission
-from riskline.streaming.batches import read_batches, write_batch, write_dated_batch
+from riskline.streaming.batches import read_batch_range, read_batches, write_batch, write_dated_batch
 from riskline.streaming.scorer import start_handler, write_scored_batch
+from riskline.streaming.seen import SeenKeys
 
 ROLLING = ("tx_count_5m", "failed_count_5m", "avg_amount_30m")
 FEATURE_OUTPUT = ("transaction_id", "user_id", "event_time", *ROLLING, "is_new_country", "is_new_device",
@@ -52,13 +55,21 @@ def _order():
     return F.struct("event_time", "transaction_id")
 
 
-def _unless_seen(payments: DataFrame, seen: DataFrame) -> DataFrame:
-    """Clear the first-seen flags of values that earlier releases have seen."""
+def _flagged_values(payments: DataFrame) -> DataFrame:
+    """The countries and devices that first-seen flags stand for."""
+    pairs = [F.when(F.col(flag), F.struct(F.lit(field).alias("field"), F.col(field).alias("value")))
+             for field, flag in FIRST_SEEN_FLAGS.items()]
+    values = payments.select("user_id", F.explode(F.array_compact(F.array(*pairs))).alias("new"))
+    return values.select("user_id", "new.*")
+
+
+def _only_new(payments: DataFrame, new: DataFrame) -> DataFrame:
+    """Keep the first-seen flags of new values only."""
     for field, flag in FIRST_SEEN_FLAGS.items():
-        known = seen.where(F.col("field") == field).select("user_id", F.col("value").alias(field),
-                                                           F.lit(True).alias("_known"))
-        payments = payments.join(known, ["user_id", field], "left")
-        payments = payments.withColumn(flag, F.col(flag) & F.col("_known").isNull()).drop("_known")
+        fresh = new.where(F.col("field") == field).select("user_id", F.col("value").alias(field),
+                                                          F.lit(True).alias("_new"))
+        payments = payments.join(fresh, ["user_id", field], "left")
+        payments = payments.withColumn(flag, F.col(flag) & F.col("_new").isNotNull()).drop("_new")
     return payments
 
 
@@ -88,38 +99,42 @@ class EventTimeScorer:
 
         If the stream goes on after all, its next micro-batch replaces these rows.
         """
-        latest = self.admission.admitted(spark).agg(F.max(F.unix_micros("event_time"))).first()[0]
-        self._release(spark, self.admission.next_batch(spark), latest)
+        batch_id = self.admission.next_batch(spark)
+        latest = self._at_hand(spark, batch_id).agg(F.max(F.unix_micros("event_time"))).first()[0]
+        self._release(spark, batch_id, latest, ended=True)
 
     def features(self, spark: SparkSession) -> DataFrame:
         """Released payments with their features."""
         return read_batches(spark, f"{self.root}/features", FEATURES_DDL)
 
-    def _release(self, spark: SparkSession, batch_id: int, upto: int | None) -> None:
+    def _at_hand(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What a micro-batch admitted, and what the one before it held."""
+        held = read_batch_range(spark, f"{self.root}/held", ADMITTED_DDL, batch_id - 1, batch_id - 1)
+        return self.admission.admitted_by(spark, batch_id, batch_id).unionByName(held).drop("batch", "event_date")
+
+    def _release(self, spark: SparkSession, batch_id: int, upto: int | None, ended: bool = False) -> None:
         """Score the admitted payments with event times up to ``upto`` that no earlier micro-batch released."""
         since = self.admission.watermark(spark, batch_id)
-        due = self.admission.admitted(spark, batch_id + 1).drop("batch", "event_date")
-        due = due.where(F.col("event_time") <= _instant(upto)) if upto is not None else due.limit(0)
+        at_hand = self._at_hand(spark, batch_id)
+        window = BASELINE_SECONDS * MICROS_PER_SECOND
+        due = at_hand.where(F.col("event_time") <= _instant(upto)) if upto is not None else at_hand.limit(0)
         released = due
         if since is not None:
-            start = _instant(since - BASELINE_SECONDS * MICROS_PER_SECOND)
-            recent = self.admission.admitted(spark, batch_id + 1).where(F.col("event_date") >= utc_date(start))
-            due = recent.drop("batch", "event_date").where(F.col("event_time").between(start, _instant(upto)))
+            due = due.where(F.col("event_time") >= _instant(since - window))
             released = due.where(F.col("event_time") > _instant(since))
-        seen = read_batches(spark, f"{self.root}/first_seen", FIRST_SEEN_DDL, batch_id)
-        streaks = read_batches(spark, f"{self.root}/open_streaks", OPEN_STREAKS_DDL).where(
-            F.col("batch") == batch_id - 1)
-
-        flagged = _unless_seen(with_first_seen_flags(released), seen)
+        held = at_hand if upto is None else at_hand.where(F.col("event_time") >= _instant(upto - window))
+        write_dated_batch(held, f"{self.root}/held", batch_id)
+        streaks = read_batch_range(spark, f"{self.root}/open_streaks", OPEN_STREAKS_DDL, batch_id - 1, batch_id - 1)
+
+        flagged = with_first_seen_flags(released)
+        seen = SeenKeys(f"{self.root}/first_seen", FIRST_SEEN_DDL)
+        values = _flagged_values(flagged)
+        flagged = _only_new(flagged, seen.unseen(values) if ended else seen.first_time(values, batch_id))
         flagged = _continue_streaks(with_failure_streaks(flagged), released, streaks)
         rolling = with_rolling_features(due).select("transaction_id", *ROLLING)
         write_dated_batch(flagged.join(rolling, "transaction_id"), f"{self.root}/features", batch_id)
 
-        featured = self.features(spark).where(F.col("batch") == batch_id)
-        pairs = [F.when(F.col(flag), F.struct(F.lit(field).alias("field"), F.col(field).alias("value")))
-                 for field, flag in FIRST_SEEN_FLAGS.items()]
-        new_values = featured.select("user_id", F.explode(F.array_compact(F.array(*pairs))).alias("new"))
-        write_batch(new_values.select("user_id", "new.*"), f"{self.root}/first_seen", batch_id)
+        featured = read_batch_range(spark, f"{self.root}/features", FEATURES_DDL, batch_id, batch_id)
         latest = featured.groupBy("user_id").agg(F.max_by("failure_streak", _order()).alias("latest"))
         still_open = streaks.join(latest, "user_id", "full").select(
             "user_id", F.coalesce("latest", "streak").alias("streak")).where("streak > 0")
