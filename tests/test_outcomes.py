@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskline.operators import accounts, history, outcomes
+from riskline.operators.features import with_batch_features
+from riskline.operators.scoring import score_with_features
 from riskline.plans import risk_model
 from riskline.schemas import SCORED_SCHEMA
 from riskline.session import work_folder
@@ -132,3 +135,21 @@ def test_model_learns_what_the_score_does_not_show(spark):
     assert quality["fraud_probability"] > 0.95 and quality["risk_score"] == 0.5
     one_kind = risk_model.trained_probabilities(features.where("label = 0"), "2024-03-03T12:00:00Z", path)
     assert {r["fraud_probability"] for r in one_kind.collect()} == {0.0}
+
+
+def test_model_scores_are_as_rare_as_those_of_the_rules(spark):
+    # Made up so that large amounts are fraud, while the rules give one payment in ten 80 points at random.
+    rows = [(f"p{i}", f"u{i % 20}", "d", i / 10, 900.0 + i if i % 4 == 0 else 20.0, 80 if i % 10 == 3 else 10, "[]") for i in range(800)]
+    decisions = decided(spark, [(f"p{i}", "fraud" if i % 4 == 0 else "legitimate", 1) for i in range(800)])
+    path = work_folder(spark, "model-test")
+    spark.createDataFrame([(DAY.date(), "u1", 7, 70.0, 60, 1)], "profile_date date, user_id string, total_transactions long, "
+                          "total_amount double, max_risk_score long, fraud_alert_count long").write.parquet(f"{path}/profiles")
+    stored = scored(spark, rows)
+    scorer = risk_model.ModelScorer(path, f"{path}/profiles")
+    featured = with_batch_features(stored.drop("risk_score", "risk_band", "risk_reasons").withColumn("micro_batch", F.lit(DAY)))
+    assert sorted(scorer(featured).collect()) == sorted(score_with_features(featured).collect())  # no model yet
+    risk_model.trained_probabilities(risk_model.model_features(stored, spark.read.parquet(f"{path}/profiles"), decisions), "2024-03-03T12:00:00Z", path)
+    found = scorer(featured, keep=("micro_batch",)).collect()
+    assert len(found) == 800 and {r["risk_score"] for r in found} <= {0, 10, 80}
+    alerts = [r for r in found if r["risk_score"] == 80]
+    assert len(alerts) <= 0.15 * 800 and all(r["amount"] > 500 and r["risk_band"] == "high" for r in alerts)
