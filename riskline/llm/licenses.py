@@ -3,7 +3,9 @@
 A text block matches a template when it holds enough of the template's distinct
 words.  Template words are ordered by how many documents hold them, rarest
 first: a matching block must hold one of the first few (the prefix) and must have
-enough words (the length).  Only blocks that pass are compared.  Every block that
+enough words (the length).  As a block counts with all its words, wherever they stand, the
+position of its first shared word in the template bounds the overlap, which is what
+the prefix tests.  Only blocks that pass are compared.  Every block that
 matches is returned, so several statements in one text are all found.
 """
 
@@ -66,14 +68,14 @@ def _starts(phrase: str) -> Column:
     return F.when(whole, places).otherwise(F.array().cast("array<int>"))
 
 
-def _matches(label: str, template: list[str], threshold: float) -> Column:
-    """All blocks that hold enough of the template's words, which are given rarest first.
+def _matches(label: str, template: list[str], width: int, threshold: float) -> Column:
+    """All blocks that hold enough of the template's distinct words, which are given rarest first.
 
-    Blocks are twice as long as the template and half overlap, so any stretch of
-    the template's length lies in one.
+    Blocks are twice as long as the template's ``width`` words and half overlap, so any
+    stretch of the template's length lies in one.
     """
-    least, width = math.ceil(threshold * len(template)), len(template)
-    prefix = template[: width - least + 1]
+    least = math.ceil(threshold * len(template))
+    prefix = template[: len(template) - least + 1]
 
     def compared(k: Column) -> Column:
         block = F.slice("words", k * width + 1, F.lit(2 * width))
@@ -83,7 +85,7 @@ def _matches(label: str, template: list[str], threshold: float) -> Column:
             F.lit(label).alias("label"),
             (k * width).cast("long").alias("first_word"),
             (F.least(k * width + 2 * width, F.size("words")) - 1).cast("long").alias("last_word"),
-            F.when(possible, F.size(F.array_intersect(_literals(template), block)) / float(width)).alias("containment"),
+            F.when(possible, F.size(F.array_intersect(_literals(template), block)) / float(len(template))).alias("containment"),
         )
 
     blocks = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / width).cast("int"))
@@ -108,13 +110,13 @@ def license_mentions(
     and ``matches``: every block that matches a template, with its ``label``,
     ``first_word``, ``last_word`` and ``containment``, in this order.  Neighbouring
     blocks overlap, so both may hold one statement.  Word positions count from 0.
-    Null and empty texts have no words and no labels.
+    Null and empty texts have no words and no labels; rows with equal ids stay apart.
     """
     docs = _with_words(docs)
     known = sorted({w for _, t in templates for w in t.split()})
     counts = docs.select(F.explode(F.array_intersect("words", _literals(known))).alias("word")).groupBy("word").count()
     held = {r["word"]: r["count"] for r in counts.collect()}  # one row per template word at most
-    ordered = [(label, sorted(set(text.split()), key=lambda w: (held.get(w, 0), w))) for label, text in templates]
+    ordered = [(label, sorted(set(text.split()), key=lambda w: (held.get(w, 0), w)), len(text.split())) for label, text in templates]
 
     places = {label: _starts(phrase) for label, phrase in phrases.items()}
     found = docs.select(
@@ -122,7 +124,7 @@ def license_mentions(
         F.size("words").cast("long").alias("n_words"),
         F.explode(F.array(F.struct(
             *(p.alias(label) for label, p in places.items()),
-            F.array_sort(F.concat(*(_matches(label, words, threshold) for label, words in ordered))).alias("matches"),
+            F.array_sort(F.concat(*(_matches(*template, threshold) for template in ordered))).alias("matches"),
         ))).alias("found"),
     )
     starts = F.concat(*(F.col(f"found.`{label}`") for label in phrases))

@@ -20,13 +20,13 @@ def expected(text):
         places += at
         base |= {label} if at else set()
     for label, template in TEMPLATES:
-        own = set(template.split())
-        for k in range(0, len(words), len(own)):
-            share = len(own & set(words[k : k + 2 * len(own)])) / len(own)
+        own, width = set(template.split()), len(template.split())
+        for k in range(0, len(words), width):
+            share = len(own & set(words[k : k + 2 * width])) / len(own)
             if share >= THRESHOLD:
                 more.add(label)
                 best = max(best, share)
-                matches.append((label, k, min(k + 2 * len(own), len(words)) - 1, share))
+                matches.append((label, k, min(k + 2 * width, len(words)) - 1, share))
     score = 1.0 if places else best
     return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), pytest.approx(score), sorted(matches)
 
@@ -56,5 +56,18 @@ def test_every_notice_of_a_text_is_found(spark):
     assert not any(2 * size <= m.first_word and m.last_word < 6 * size for m in row.matches)
 
 
+def test_edited_notice_is_found_at_every_start(spark):
+    # The longest template repeats words; four of its words are replaced here.
+    notice = max((t for _, t in TEMPLATES), key=lambda t: len(t.split()) - len(set(t.split()))).split()
+    distinct = [w for w in dict.fromkeys(notice) if notice.count(w) == 1]
+    edited = ["changed" if w in distinct[1:5] else w for w in notice]
+    assert len(set(edited) & set(notice)) / len(set(notice)) >= THRESHOLD
+    starts = range(2 * len(notice) + 1)
+    texts = [" ".join(["filler"] * start + edited + ["filler"] * 50) for start in starts]
+    rows = {r.doc_id: r.matches for r in license_mentions(documents(spark, texts)).collect()}
+    for start in starts:
+        assert any(m.first_word <= start and m.last_word >= start + len(notice) - 1 for m in rows[start]), start
+
+
 def test_empty_table(spark):
     assert license_mentions(documents(spark, ["a"]).limit(0)).collect() == []
