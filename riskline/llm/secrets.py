@@ -35,6 +35,9 @@ CODE[list(ALPHABET)] = np.arange(len(ALPHABET))
 HEX = np.zeros(256, bool)
 HEX[list(b"0123456789abcdef")] = True
 
+COLUMNS = {"n_assign": pa.int64(), "n_access": pa.int64(), "n_hex": pa.int64(), "base_sha256": pa.string(), "spans": pa.string(),
+           "evidence": pa.list_(pa.float64())}
+
 # Natural logarithm of the odds at which a string counts as random.
 EVIDENCE = 20.0
 
@@ -124,30 +127,40 @@ def _spans(ratio: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for data, offsets, raw, known in _each_text(batch.column("text")):
+            for data, offsets, _, known in _each_text(batch.column("text")):
                 code = CODE[data]
                 starts, ends, before = _long_runs(code >= 0, offsets, LEAST["random"])
-                for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-                    base = known[i]
-                    spans = list(base)
+                # Places count code points: the bytes before, less those that continue one.
+                points = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+                taken = np.zeros(len(data), bool)
+                for i, base in enumerate(known):
+                    for start, _, end, _ in base:
+                        taken[start:end] = True
+                    spans = [(*span, _evidence(ratio, code[span[3] : span[2]])) for span in base]
                     for s, e in zip(starts[before[i] : before[i + 1]].tolist(), ends[before[i] : before[i + 1]].tolist(), strict=True):
-                        own = code[s:e]
-                        if ratio[own[:-1], own[1:]].sum() >= EVIDENCE and not any(x < e and s < y for x, _, y, _ in base):
-                            spans.append((s, 3, e, s))
-                    rows.append(_row(raw[a:b], a, base, sorted(spans)))
-            columns = [pa.array(c) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+                        found = _evidence(ratio, code[s:e])
+                        if found >= EVIDENCE and not taken[s:e].any():
+                            spans.append((s, 3, e, s, found))
+                    rows.append(_row(points, int(points[offsets[i]]), base, sorted(spans)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), COLUMNS.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *COLUMNS])
 
     return run
 
 
-def _row(raw: bytes, start: int, base: list[tuple], spans: list[tuple]) -> tuple:
+def _evidence(ratio: np.ndarray, code: np.ndarray) -> float:
+    """Log-likelihood ratio of a string; pairs with a character outside the alphabet say nothing."""
+    first, second = code[:-1], code[1:]
+    known = (first >= 0) & (second >= 0)
+    return float(ratio[first[known], second[known]].sum())
+
+
+def _row(points: np.ndarray, start: int, base: list[tuple], spans: list[tuple]) -> tuple:
     def written(found: list[tuple]) -> str:
-        # Places count code points: the bytes before, less those that continue one.
-        return ",".join(f"{KINDS[kind]}:{len(raw[: a - start].decode())}:{len(raw[: b - start].decode())}" for a, kind, b, _ in found)
+        return ",".join(f"{KINDS[span[1]]}:{points[span[0]] - start}:{points[span[2]] - start}" for span in found)
 
     counts = [sum(kind == k for _, kind, _, _ in base) for k in range(3)]
-    return *counts, hashlib.sha256(written(base).encode()).hexdigest(), written(spans)
+    return *counts, hashlib.sha256(written(base).encode()).hexdigest(), written(spans), [span[4] for span in spans]
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -155,13 +168,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, the number of spans of each known form (``n_assign, n_access, n_hex``),
-    ``base_sha256`` of their list and ``spans``, the list with random strings added:
-    ``kind:start:end`` in code points, by start, comma-joined.  Null and empty texts
-    have none.
+    ``base_sha256`` of their list, ``spans``, the list with random strings added:
+    ``kind:start:end`` in code points, by start, comma-joined, and ``evidence``: for each
+    of these spans, the log-likelihood ratio of its value as a random string against an
+    ordinary identifier.  Null and empty texts have none; rows with equal ids stay apart.
     """
     prepared(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, evidence array<double>"
     return docs.mapInArrow(_spans(evidence(docs)), schema)
 
 

@@ -10,7 +10,9 @@ import random
 import re
 import string
 
-from riskline.llm.secrets import find_secrets
+import pytest
+
+from riskline.llm.secrets import ALPHABET, EVIDENCE, evidence, find_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FORMS = [
@@ -62,5 +64,36 @@ def test_known_forms_and_random_strings(spark):
     assert hits >= 0.95 * 2 * (300 // 7)
 
 
+def test_random_strings_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase, "0123456789abcdef"]
+    parts = [lambda: prose(rng, 5), lambda: key(rng, rng.choice(alphabets), rng.randint(12, 40)), lambda: "token: " + key(rng, alphabets[0], 14) + ".x",
+             lambda: "internationalization_of_names", lambda: "é日", lambda: "AKIA" + key(rng, string.ascii_uppercase, 16)]
+    texts = [*ODD_TEXTS, *(" ".join(rng.choice(parts)() for _ in range(rng.randint(1, 60))) for _ in range(150))]
+    docs = documents(spark, texts)
+    ratio = evidence(docs)
+
+    def plain(value):
+        codes = [ALPHABET.find(c.encode()) for c in value]
+        return sum(ratio[a, b] for a, b in zip(codes, codes[1:]) if a >= 0 and b >= 0)
+
+    listed = 0
+    for row in find_secrets(docs).collect():
+        text = texts[row.doc_id] or ""
+        base = [s.split(":") for s in expected(text)[-1]]
+        want = {}
+        for m in re.finditer("[A-Za-z0-9+/_=-]{16,}", text):
+            if plain(m[0]) >= EVIDENCE and not any(int(a) < m.end() and m.start() < int(b) for _, a, b in base):
+                want[f"random:{m.start()}:{m.end()}"] = plain(m[0])
+        found = dict(zip([s for s in row.spans.split(",") if s], row.evidence, strict=True))
+        assert {s: e for s, e in found.items() if s.startswith("random")} == pytest.approx(want)
+        for span, e in found.items():
+            kind, a, b = span.split(":")
+            value = text[int(a) : int(b)]
+            assert e == pytest.approx(plain(re.search(FORMS[0][1], value)[2] if kind == "assign" else value))
+        listed += len(want)
+    assert listed > 100
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, ["a"]).limit(0)).collect() == []
