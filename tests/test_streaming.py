@@ -16,6 +16,7 @@ from riskline.sources import tables
 from riskline.sources.topic import read_record_stream
 from riskline.streaming import event_time, scorer
 from riskline.streaming.admission import ADMITTED_COLUMNS, Admission
+from riskline.streaming.seen import SeenKeys
 
 RECORD_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
                  "timestampType INT")
@@ -112,6 +113,27 @@ def test_record_of_a_passed_interval_is_judged_with_the_latest(stream_spark):
     assert _ids(Admission(root).admitted(stream_spark)) == ["a", "b", "c", "d"]
 
 
+def test_seen_keys_are_told_once_without_reading_old_ones(stream_spark):
+    path = work_folder(stream_spark, "seen-test")
+    seen = SeenKeys(path, "k STRING")
+
+    def keys(*values):
+        return stream_spark.createDataFrame([(v,) for v in values], "k STRING")
+
+    def told(rows):
+        return sorted(r["k"] for r in rows.collect())
+
+    assert told(seen.first_time(keys("a", "a", "b"), 0)) == ["a", "b"]
+    assert told(seen.first_time(keys("a", "a", "b"), 0)) == ["a", "b"]  # a replay
+    assert told(seen.first_time(keys("b", "c"), 1)) == ["c"]
+    assert told(seen.unseen(keys("c", "d", "d"))) == ["d"]
+    # Deliberately broken, made up for this test: whoever read the first answer again would fail.
+    folder = f"{path}/new/batch=0"
+    with open(f"{folder[len('file:'):] if folder.startswith('file:') else folder}/part-broken.parquet", "wb") as file:
+        file.write(b"not parquet")
+    assert told(seen.first_time(keys("a", "d"), 2)) == ["d"]
+
+
 def test_bounded_dedup_forgets_old_ids(stream_spark):
     root = work_folder(stream_spark, "bounded-test")
     records = _records(stream_spark, _write_batches(stream_spark, DEDUP_BATCHES))
