@@ -1,14 +1,18 @@
 """I-Match fingerprints: hashes of a document's mid-frequency terms under random lexicons.
 
-Terms outside a band of document frequency are ignored: rare ones are noise, common
+Terms outside a band of document frequency are left out: rare ones are noise, common
 ones say nothing.  Each of many random lexicon subsets keeps a few of a document's
 sorted distinct terms and hashes them, so an edit changes only the hashes of subsets
 that hold an edited term, and the share of equal hashes tells how alike two texts are.
+
+Short texts may hold few lexicon terms or none.  So a fingerprint also has the hashes
+under subsets of all words, and these count the more, the fewer lexicon terms there are.
 """
 
 from __future__ import annotations
 
 import hashlib
+from base64 import b64decode, b64encode
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,48 +28,98 @@ from riskline.llm.text import mix, shingle_sets
 # mean document, at most t / BAND[0] terms can reach the lower end.
 BAND = (0.001, 0.2)
 SUBSETS = 64
-# Texts with fewer lexicon terms are described by all of their terms.
-LEAST_TERMS = 8
+# The hashes of all words weigh as much as those of so many lexicon terms.
+ALL_WORDS_WEIGHT = 8
 
 _FACTORS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64)) | np.uint64(1)
+_TERMS_AT_ONCE = 50_000
+
+
+def _level(terms: int) -> int:
+    """Subsets of one term in 2**level keep about one of so many terms."""
+    return max(terms - 1, 0).bit_length()
+
+
+def _depths(drawn: np.ndarray) -> np.ndarray:
+    """The highest level at which a subset still keeps a term: leading zeros of its draw."""
+    return 53 - np.frexp((drawn >> np.uint64(11)).astype(np.float64))[1]
+
+
+def _hashes(drawn: np.ndarray, subsets: np.ndarray) -> str:
+    """For each subset and each level where it loses a term: the hash of the terms it keeps there.
+
+    Three bytes each: subset (6 bits), level (6), hash (12); by subset, highest level first.
+    """
+    if not len(drawn):
+        return ""
+    depths = _depths(drawn)
+    order = np.lexsort((-depths, subsets))
+    subsets, depths, sums = subsets[order], depths[order], np.cumsum(mix(drawn[order]), dtype=np.uint64)
+    last = np.flatnonzero(np.diff(subsets * 64 + depths, append=-1))
+    before = np.append(np.uint64(0), sums)[np.searchsorted(subsets, subsets[last])]
+    marks = (mix(sums[last] - before) >> np.uint64(52)).astype(np.int64)
+    packed = (subsets[last] << 18 | depths[last] << 12 | marks).astype(">u4")
+    return b64encode(packed.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()).decode()
 
 
 def fingerprint(terms: np.ndarray, lexicon: np.ndarray) -> str:
-    """A text's fingerprint from the sorted distinct hashes of its terms.
+    """A text's fingerprint from the sorted distinct hashes of its terms; without terms, empty.
 
-    The first two digits tell the size of the subsets (one term in 2**n), chosen so
-    that one keeps about one term of this text.  Then come three digits for each
-    subset, and again for subsets half as large, to compare with longer texts.
+    Number of lexicon terms, their hashes under the random subsets, number of all
+    terms, their hashes; separated by dots.
     """
-    if len(lexicon):
-        known = terms[lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms]
-        terms = known if len(known) >= LEAST_TERMS else terms
     if not len(terms):
         return ""
-    level = int(len(terms) - 1).bit_length()
-    drawn = terms[:, None] * _FACTORS
-    drawn ^= drawn >> np.uint64(32)
-    rows, subsets = np.nonzero(drawn < np.uint64(2 ** (64 - level) - 1))
-    drawn = drawn[rows, subsets]
-    values = (mix(drawn) >> np.uint64(20)).astype(np.float64)  # sums of 44-bit numbers stay exact
-    out = [f"{level:02x}"]
-    for small in (drawn < np.uint64(2 ** (64 - level) - 1), drawn < np.uint64(2 ** (63 - level))):
-        sums = np.bincount(subsets[small], values[small], minlength=SUBSETS).astype(np.uint64)
-        marks = np.where(sums > 0, sums % np.uint64(4095) + np.uint64(1), 0)
-        out += [f"{m:03x}" for m in marks.tolist()]
-    return "".join(out)
+    held = np.zeros(len(terms), bool)
+    if len(lexicon):
+        held = lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms
+    known = int(held.sum())
+    widest = np.where(held, np.uint64(2 ** (64 - _level(known)) - 1), np.uint64(2 ** (64 - _level(len(terms))) - 1))
+    kept = []
+    for k in range(0, len(terms), _TERMS_AT_ONCE):
+        drawn = terms[k : k + _TERMS_AT_ONCE, None] * _FACTORS
+        drawn ^= drawn >> np.uint64(32)
+        rows, subsets = np.nonzero(drawn <= widest[k : k + _TERMS_AT_ONCE, None])
+        kept.append((drawn[rows, subsets], subsets, held[rows + k]))
+    drawn, subsets, inside = (np.concatenate(part) for part in zip(*kept, strict=True))
+    every = drawn <= np.uint64(2 ** (64 - _level(len(terms))) - 1)
+    return f"{known}.{_hashes(drawn[inside], subsets[inside])}.{len(terms)}.{_hashes(drawn[every], subsets[every])}"
+
+
+def _at_level(hashes: str, level: int) -> np.ndarray:
+    """The hash of each subset at a level, plus one; 0 where it keeps no term."""
+    entries = np.frombuffer(b64decode(hashes), np.uint8).reshape(-1, 3).astype(np.int64)
+    packed = entries[:, 0] << 16 | entries[:, 1] << 8 | entries[:, 2]
+    packed = packed[(packed >> 12 & 63) >= level]
+    out = np.zeros(SUBSETS, np.int64)
+    out[packed >> 18] = (packed & 4095) + 1  # of several levels the last one stays, the lowest
+    return out
+
+
+def _agreement(terms: int, hashes: str, other_terms: int, other_hashes: str) -> float:
+    """The share of equal hashes among the subsets that keep a term of either text."""
+    level = _level(max(terms, other_terms))
+    one, other = _at_level(hashes, level), _at_level(other_hashes, level)
+    telling = int(np.count_nonzero(one | other))
+    return int(np.count_nonzero((one == other) & (one > 0))) / telling if telling else 0.0
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of equal hashes among subsets that keep a term of either text."""
+    """How alike two texts are by their fingerprints, 0 to 1, whatever their lengths.
+
+    The mean of two agreements: under subsets of the lexicon, weighted by the lexicon
+    terms of the text with fewer of them, and under subsets of all words, with a
+    fixed weight.
+    """
     if a == b:
         return 1.0
-    if not a or not b or abs(int(a[:2], 16) - int(b[:2], 16)) > 1:
+    if not a or not b:
         return 0.0
-    level = max(int(a[:2], 16), int(b[:2], 16))
-    one, other = ([x[i : i + 3] for i in range(2 + 3 * SUBSETS * (level - int(x[:2], 16)), len(x), 3)][:SUBSETS] for x in (a, b))
-    telling = [x == y for x, y in zip(one, other, strict=True) if x != "000" or y != "000"]
-    return sum(telling) / len(telling) if telling else 0.0
+    (known, hashes, terms, every), (known_b, hashes_b, terms_b, every_b) = a.split("."), b.split(".")
+    weight = min(int(known), int(known_b))
+    told = weight * _agreement(int(known), hashes, int(known_b), hashes_b) if weight else 0.0
+    told += ALL_WORDS_WEIGHT * _agreement(int(terms), every, int(terms_b), every_b)
+    return told / (weight + ALL_WORDS_WEIGHT)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
