@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 from base64 import b64decode, b64encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,13 @@ SUBSETS = 64
 ALL_WORDS_WEIGHT = 8
 
 _FACTORS = mix(np.arange(1, SUBSETS + 1, dtype=np.uint64)) | np.uint64(1)
-_TERMS_AT_ONCE = 50_000
+_TERMS_AT_ONCE = 8_000
+_MOST = np.uint64(2**64 - 1)
 
 
-def _level(terms: int) -> int:
+def _levels(terms: np.ndarray) -> np.ndarray:
     """Subsets of one term in 2**level keep about one of so many terms."""
-    return max(terms - 1, 0).bit_length()
+    return np.frexp(np.maximum(terms - 1, 0).astype(np.float64))[1]
 
 
 def _depths(drawn: np.ndarray) -> np.ndarray:
@@ -45,45 +47,64 @@ def _depths(drawn: np.ndarray) -> np.ndarray:
     return 53 - np.frexp((drawn >> np.uint64(11)).astype(np.float64))[1]
 
 
-def _hashes(drawn: np.ndarray, subsets: np.ndarray) -> str:
-    """For each subset and each level where it loses a term: the hash of the terms it keeps there.
+def _hashes(drawn: np.ndarray, subsets: np.ndarray, sides: np.ndarray, count: int) -> list[str]:
+    """Per side, for each subset and each level where it loses a term: the hash of the terms it keeps there.
 
     Three bytes each: subset (6 bits), level (6), hash (12); by subset, highest level first.
     """
-    if not len(drawn):
-        return ""
-    depths = _depths(drawn)
-    order = np.lexsort((-depths, subsets))
-    subsets, depths, sums = subsets[order], depths[order], np.cumsum(mix(drawn[order]), dtype=np.uint64)
-    last = np.flatnonzero(np.diff(subsets * 64 + depths, append=-1))
-    before = np.append(np.uint64(0), sums)[np.searchsorted(subsets, subsets[last])]
-    marks = (mix(sums[last] - before) >> np.uint64(52)).astype(np.int64)
-    packed = (subsets[last] << 18 | depths[last] << 12 | marks).astype(">u4")
-    return b64encode(packed.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()).decode()
-
-
-def fingerprint(terms: np.ndarray, lexicon: np.ndarray) -> str:
-    """A text's fingerprint from the sorted distinct hashes of its terms; without terms, empty.
-
-    Number of lexicon terms, their hashes under the random subsets, number of all
-    terms, their hashes; separated by dots.
-    """
-    if not len(terms):
-        return ""
+    keys = (sides * 64 + subsets) * 64 + 63 - _depths(drawn)
+    order = np.argsort(keys)
+    keys, sums = keys[order], np.cumsum(mix(drawn[order]), dtype=np.uint64)
+    last = np.flatnonzero(np.diff(keys, append=-1))
+    before = np.append(np.uint64(0), sums)[np.searchsorted(keys, keys[last] >> 6 << 6)]
+    keys, marks = keys[last], (mix(sums[last] - before) >> np.uint64(52)).astype(np.int64)
+    packed = ((keys >> 6 & 63) << 18 | (63 - (keys & 63)) << 12 | marks).astype(">u4")
+    data = packed.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
+    ends = (3 * np.searchsorted(keys >> 12, np.arange(count + 1))).tolist()
+    return [b64encode(data[a:b]).decode() for a, b in pairwise(ends)]
+
+
+def _together(sets: list[np.ndarray], lexicon: np.ndarray) -> list[str]:
+    terms, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
+    text = np.repeat(np.arange(len(sets)), sizes)
     held = np.zeros(len(terms), bool)
     if len(lexicon):
         held = lexicon[np.minimum(np.searchsorted(lexicon, terms), len(lexicon) - 1)] == terms
-    known = int(held.sum())
-    widest = np.where(held, np.uint64(2 ** (64 - _level(known)) - 1), np.uint64(2 ** (64 - _level(len(terms))) - 1))
+    known = np.bincount(text[held], minlength=len(sets))
+    limits = _MOST >> _levels(sizes).astype(np.uint64)
+    widest = np.where(held, (_MOST >> _levels(known).astype(np.uint64))[text], limits[text])
     kept = []
     for k in range(0, len(terms), _TERMS_AT_ONCE):
         drawn = terms[k : k + _TERMS_AT_ONCE, None] * _FACTORS
         drawn ^= drawn >> np.uint64(32)
         rows, subsets = np.nonzero(drawn <= widest[k : k + _TERMS_AT_ONCE, None])
-        kept.append((drawn[rows, subsets], subsets, held[rows + k]))
-    drawn, subsets, inside = (np.concatenate(part) for part in zip(*kept, strict=True))
-    every = drawn <= np.uint64(2 ** (64 - _level(len(terms))) - 1)
-    return f"{known}.{_hashes(drawn[inside], subsets[inside])}.{len(terms)}.{_hashes(drawn[every], subsets[every])}"
+        kept.append((drawn[rows, subsets], subsets, rows + k))
+    if not kept:
+        return [""] * len(sets)
+    drawn, subsets, rows = (np.concatenate(part) for part in zip(*kept, strict=True))
+    inside, every = np.flatnonzero(held[rows]), np.flatnonzero(drawn <= limits[text[rows]])
+    both = np.concatenate((inside, every))
+    sides = 2 * text[rows[both]] + np.repeat([0, 1], [len(inside), len(every)])
+    hashes = _hashes(drawn[both], subsets[both], sides, 2 * len(sets))
+    told = zip(known.tolist(), hashes[::2], sizes.tolist(), hashes[1::2], strict=True)
+    return [f"{k}.{few}.{n}.{all_words}" if n else "" for k, few, n, all_words in told]
+
+
+def fingerprints(sets: Iterable[np.ndarray], lexicon: np.ndarray) -> Iterator[str]:
+    """Fingerprints of texts from the sorted distinct hashes of their terms; without terms, empty.
+
+    Number of lexicon terms, their hashes under the random subsets, number of all
+    terms, their hashes; separated by dots.
+    """
+    held, size = [], 0
+    for terms in sets:
+        held.append(terms)
+        size += len(terms)
+        if size >= _TERMS_AT_ONCE:
+            yield from _together(held, lexicon)
+            held, size = [], 0
+    if held:
+        yield from _together(held, lexicon)
 
 
 def _at_level(hashes: str, level: int) -> np.ndarray:
@@ -98,7 +119,7 @@ def _at_level(hashes: str, level: int) -> np.ndarray:
 
 def _agreement(terms: int, hashes: str, other_terms: int, other_hashes: str) -> float:
     """The share of equal hashes among the subsets that keep a term of either text."""
-    level = _level(max(terms, other_terms))
+    level = max(max(terms, other_terms) - 1, 0).bit_length()
     one, other = _at_level(hashes, level), _at_level(other_hashes, level)
     telling = int(np.count_nonzero(one | other))
     return int(np.count_nonzero((one == other) & (one > 0))) / telling if telling else 0.0
@@ -159,7 +180,7 @@ def _described(terms: np.ndarray):
         last = None
         for batch in batches:
             parts, ids, borrowed, texts = (batch.column(n).to_pylist() for n in ("part", "doc_id", "borrowed", "text"))
-            marks = [fingerprint(s, terms) for s in shingle_sets(batch.column("text"), 1)]
+            marks = fingerprints(shingle_sets(batch.column("text"), 1), terms)
             rows, changed = [], []
             for now in zip(parts, ids, borrowed, texts, marks, strict=True):
                 if last is not None and last[0] == now[0] and not last[2]:
@@ -168,7 +189,7 @@ def _described(terms: np.ndarray):
                     changed.append(text[: len(text) - cut] + following[:cut])
                     rows.append((last[1], len(text), last[4], now[4]))
                 last = now
-            edits = [fingerprint(s, terms) for s in shingle_sets(pa.array(changed, pa.large_string()), 1)]
+            edits = list(fingerprints(shingle_sets(pa.array(changed, pa.large_string()), 1), terms))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([r[0] for r in rows], pa.int64()),
                 "n_chars": pa.array([r[1] for r in rows], pa.int64()),

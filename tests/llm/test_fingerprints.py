@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from riskline.llm import fingerprints
-from riskline.llm.fingerprints import edit_resistance, fingerprint, likeness
+from riskline.llm.fingerprints import edit_resistance, likeness
 from riskline.llm.text import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -20,6 +20,10 @@ def _terms(text):
     return next(shingle_sets(pa.array([text], pa.string()), 1))
 
 
+def fingerprint(terms, lexicon):
+    return next(fingerprints.fingerprints([terms], lexicon))
+
+
 def _plain_agreement(one, other):
     """Which terms each random subset keeps of two sets, compared as sets."""
     share = 1
@@ -51,7 +55,8 @@ def test_likeness_equals_comparing_the_kept_terms():
     sets = [_terms(t) for t in texts]
     every = np.unique(np.concatenate(sets))
     for lexicon in (every[::2], every[:0]):
-        marks = [fingerprint(s, lexicon) for s in sets]
+        marks = list(fingerprints.fingerprints(sets, lexicon))
+        assert marks == [fingerprint(s, lexicon) for s in sets]
         held = set(lexicon.tolist())
         for i in range(len(texts)):
             for j in range(i):
