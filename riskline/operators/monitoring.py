@@ -171,22 +171,26 @@ def merchant_attack_windows(scored: DataFrame, threshold: int = ALERT_THRESHOLD,
 
     Alerts are counted per (merchant, UTC hour) with a partial aggregation,
     so a merchant with most of the traffic still sends one row per hour and
-    task; the usual level is the mean and standard deviation of the
-    merchant's hourly alert counts over its hours with payments, a window
-    holding at most one row per hour.  An hour is listed when it has at
-    least ``min_alerts`` alerts and more than ``sigmas`` deviations above the
-    mean.
+    task.  The usual level is the mean and standard deviation of the alerts in
+    the merchant's other hours with payments, so that an attack does not hide
+    in its own average; both are 0 where there is nothing to take them from.
+    An hour is listed when it has at least ``min_alerts`` alerts and more than
+    ``sigmas`` deviations above the mean.
     """
     hourly = scored.groupBy("merchant_id", floor_time(F.col("event_time"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(F.col("risk_score") >= threshold).alias("alerts"),
     )
     merchant = Window.partitionBy("merchant_id")
-    mean = F.avg("alerts").over(merchant)
-    spread = F.coalesce(F.stddev_samp("alerts").over(merchant), F.lit(0.0))
+    alerts = F.col("alerts")
+    others = F.count(F.lit(1)).over(merchant) - 1
+    total = F.sum(alerts).over(merchant) - alerts
+    squares = F.sum(alerts * alerts).over(merchant) - alerts * alerts
+    # Whole numbers until the last division, so equal hours have exactly no spread.
+    variance = F.when(others > 1, (others * squares - total * total) / (others * (others - 1))).otherwise(F.lit(0.0))
     return (
-        hourly.withColumn("usual_alerts", mean)
-        .withColumn("alert_spread", spread)
+        hourly.withColumn("usual_alerts", F.when(others > 0, total / others).otherwise(F.lit(0.0)))
+        .withColumn("alert_spread", F.sqrt(variance))
         .filter((F.col("alerts") >= min_alerts) & (F.col("alerts") > F.col("usual_alerts") + sigmas * F.col("alert_spread")))
         .select("merchant_id", "hour", "payments", "alerts", "usual_alerts", "alert_spread")
     )

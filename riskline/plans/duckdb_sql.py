@@ -468,9 +468,10 @@ WITH hourly AS (
   FROM scored_transactions GROUP BY 1, 2
 ),
 levels AS (
-  SELECT *, avg(alerts) OVER (PARTITION BY merchant_id) AS usual_alerts,
-         COALESCE(stddev_samp(alerts) OVER (PARTITION BY merchant_id), 0.0) AS alert_spread
-  FROM hourly
+  SELECT h.merchant_id, h.hour, h.payments, h.alerts, COALESCE(avg(o.alerts), 0.0) AS usual_alerts,
+         COALESCE(stddev_samp(o.alerts), 0.0) AS alert_spread
+  FROM hourly h LEFT JOIN hourly o ON h.merchant_id IS NOT DISTINCT FROM o.merchant_id AND h.hour <> o.hour
+  WHERE h.alerts >= 3 GROUP BY ALL
 )
 SELECT merchant_id, hour, payments, alerts, usual_alerts, alert_spread FROM levels
 WHERE alerts >= 3 AND alerts > usual_alerts + 3.0 * alert_spread"""

@@ -47,3 +47,9 @@ def test_recent_rows_prune_hot_table_days(spark, small_dir):
     plan = _executed(recent)
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
+
+
+def test_records_are_not_shuffled_to_meet_their_watermark(spark, small_dir):
+    for job in (jobs.late_payments, jobs.ingest_quality_daily):
+        plan = _executed(job(spark, small_dir))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan

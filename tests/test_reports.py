@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from riskline.operators import lifecycle, scoring
+import pytest
+
+from riskline.operators import arrival, lifecycle, monitoring, scoring
 from riskline.schemas import PROFILE_SCHEMA, SCORED_SCHEMA
 
 
@@ -57,3 +59,49 @@ def test_scored_dedup_keeps_highest_score(spark):
     got = sorted((r["transaction_id"], r["risk_score"])
                  for r in lifecycle.dedup_scored(spark.createDataFrame(rows, SCORED_SCHEMA)).collect())
     assert got == [("x", 45), ("y", 0)]
+
+
+def test_attack_hours_are_compared_with_the_other_hours(spark):
+    # Made-up alerts per hour; every hour also has a payment without an alert.
+    hours = {"steady": [3, 3, 3, 3], "attacked": [0, 1, 0, 9], "quiet": [2, 0, 0], "new": [3], "twice": [0, 5]}
+    rows = [
+        ("t", dt.datetime(2024, 1, 1, hour, 5), "u", None, None, merchant, 1.0, "USD", "success", False, score, "low", "[]")
+        for merchant, counts in hours.items() for hour, alerts in enumerate(counts) for score in [0] + [80] * alerts
+    ]
+    got = {r["merchant_id"]: r for r in monitoring.merchant_attack_windows(spark.createDataFrame(rows, SCORED_SCHEMA)).collect()}
+    assert set(got) == {"attacked", "new", "twice"}
+    attacked = got["attacked"]
+    assert (attacked["hour"].hour, attacked["payments"], attacked["alerts"]) == (3, 10, 9)
+    assert attacked["usual_alerts"] == pytest.approx(1 / 3) and attacked["alert_spread"] == pytest.approx(3 ** -0.5)
+    assert got["new"]["usual_alerts"] == got["new"]["alert_spread"] == got["twice"]["alert_spread"] == 0
+
+
+def _typed(spark, rows):
+    schema = ("partition INT, offset LONG, timestamp TIMESTAMP, transaction_id STRING, user_id STRING, event_time TIMESTAMP")
+    return spark.createDataFrame([(0, i, *row) for i, row in enumerate(rows)], schema)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_late_payments_and_daily_fates(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(arrival, "MOST_BROADCAST_WATERMARKS", 0)
+    noon = dt.datetime(2024, 1, 1, 12)
+
+    def at(hours, minutes=0):
+        return noon + dt.timedelta(hours=hours, minutes=minutes)
+
+    typed = _typed(spark, [
+        (at(0, 5), "a", "u", at(0, 4)),
+        (at(0, 6), "b", "u", at(-9)),  # hours behind, but nothing is late in the first interval
+        (at(1, 1), "c", "u", at(-1, 54)),  # at the watermark: 12:04 less ten minutes
+        (at(1, 2), "d", "u", at(-1, 55)),
+        (at(1, 3), "a", "u", at(0, 4)),
+        (at(13), "a", "u", at(13)),
+        (at(13), None, "u", at(13)),
+        (at(13), "e", "u", None),
+    ])
+    late = arrival.late_payments(typed.dropna(subset=["transaction_id", "event_time"])).collect()
+    assert [(r["transaction_id"], r["watermark"], r["lateness_s"]) for r in late] == [("c", at(-1, 54), 0.0)]
+    fates = arrival.ingest_quality_daily(typed).orderBy("broker_date").collect()
+    assert [tuple(r)[1:] for r in fates] == [(5, 0, 1, 1, 3), (3, 2, 0, 1, 0)]
+    assert arrival.late_payments(typed.limit(0)).collect() == []

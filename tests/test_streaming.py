@@ -138,8 +138,8 @@ def test_bounded_dedup_forgets_old_ids(stream_spark):
     root = work_folder(stream_spark, "bounded-test")
     records = _records(stream_spark, _write_batches(stream_spark, DEDUP_BATCHES))
     scorer.start_bounded_dedup(records, root + "/out", root + "/ck", {"availableNow": True}).awaitTermination()
-    ids = _ids(stream_spark.read.parquet(root + "/out"))
-    assert ids.count("a") == 2 and set(ids) >= {"a", "b", "c", "d", "e"}
+    # The late payment is dropped; the id seen two hours before is new again.
+    assert _ids(stream_spark.read.parquet(root + "/out")) == ["a", "a", "b", "c", "d", "e"]
 
 
 def test_replayed_micro_batch_replaces_its_rows(stream_spark):
