@@ -103,3 +103,19 @@ def test_micro_batch_features_include_the_payment_itself(spark):
         features.with_batch_features(features.with_micro_batch(spark.createDataFrame(rows, SCHEMA)))
     ).collect()
     assert {(r["avg_amount_30m"], r["tx_count_5m"], r["failed_count_5m"]) for r in got} == {(87.5, 8, 3)}
+
+
+def test_rolling_features_shuffle_payments_once(spark, capsys):
+    features.with_rolling_features(spark.createDataFrame(_payments(n=5), SCHEMA)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_open_streak_goes_on_until_the_first_other_payment(spark):
+    start = dt.datetime(2024, 1, 1)
+    statuses = ["failed", "failed", "success", "failed"]
+    rows = [(f"{user}{i}", start + dt.timedelta(minutes=2 * i), user, None, None, "m", 1.0, "USD", s, None, start)
+            for user in "ab" for i, s in enumerate(statuses)]
+    streaks = spark.createDataFrame([("a", 3)], "user_id STRING, streak BIGINT")
+    got = features.with_failure_streaks(spark.createDataFrame(rows, SCHEMA), open_streaks=streaks)
+    assert {r["transaction_id"]: r["failure_streak"] for r in got.collect()} == {
+        "a0": 4, "a1": 5, "a2": 0, "a3": 1, "b0": 1, "b1": 2, "b2": 0, "b3": 1}
