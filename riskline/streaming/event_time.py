@@ -27,19 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.functions.timeutil import MICROS_PER_SECOND
 from riskline.operators.features import (
     BASELINE_SECONDS,
-    is_failed,
+    first_uses,
     with_failure_streaks,
-    with_first_seen_flags,
     with_rolling_features,
 )
 from riskline.streaming.admission import ADMITTED_DDL, Admission
-from riskline.streaming.batches import read_batch_range, read_batches, write_batch, write_dated_batch
+from riskline.streaming.batches import read_batch_range, read_batches, write_batch
 from riskline.streaming.scorer import start_handler, write_scored_batch
 from riskline.streaming.seen import SeenKeys
 
-ROLLING = ("tx_count_5m", "failed_count_5m", "avg_amount_30m")
-FEATURE_OUTPUT = ("transaction_id", "user_id", "event_time", *ROLLING, "is_new_country", "is_new_device",
-                  "failure_streak")
+FEATURE_OUTPUT = ("transaction_id", "user_id", "event_time", "tx_count_5m", "failed_count_5m", "avg_amount_30m",
+                  "is_new_country", "is_new_device", "failure_streak")
 FEATURES_DDL = (f"{ADMITTED_DDL}, tx_count_5m BIGINT, failed_count_5m BIGINT, avg_amount_30m DOUBLE, "
                 "is_new_country BOOLEAN, is_new_device BOOLEAN, failure_streak BIGINT")
 FIRST_SEEN_DDL = "user_id STRING, field STRING, value STRING"
@@ -55,31 +53,11 @@ def _order():
     return F.struct("event_time", "transaction_id")
 
 
-def _flagged_values(payments: DataFrame) -> DataFrame:
-    """The countries and devices that first-seen flags stand for."""
-    pairs = [F.when(F.col(flag), F.struct(F.lit(field).alias("field"), F.col(field).alias("value")))
-             for field, flag in FIRST_SEEN_FLAGS.items()]
-    values = payments.select("user_id", F.explode(F.array_compact(F.array(*pairs))).alias("new"))
-    return values.select("user_id", "new.*")
-
-
-def _only_new(payments: DataFrame, new: DataFrame) -> DataFrame:
-    """Keep the first-seen flags of new values only."""
-    for field, flag in FIRST_SEEN_FLAGS.items():
-        fresh = new.where(F.col("field") == field).select("user_id", F.col("value").alias(field),
-                                                          F.lit(True).alias("_new"))
-        payments = payments.join(fresh, ["user_id", field], "left")
-        payments = payments.withColumn(flag, F.col(flag) & F.col("_new").isNotNull()).drop("_new")
-    return payments
-
-
-def _continue_streaks(payments: DataFrame, released: DataFrame, streaks: DataFrame) -> DataFrame:
-    """Add a user's open streak to the failures that come before the first other payment."""
-    ends = released.where(~is_failed(F.col("payment_status"))).groupBy("user_id").agg(F.min(_order()).alias("_end"))
-    carried = streaks.select("user_id", "streak").join(ends, "user_id", "left")
-    goes_on = F.col("streak").isNotNull() & (F.col("_end").isNull() | (_order() < F.col("_end")))
-    total = F.col("failure_streak") + F.when(goes_on, F.col("streak")).otherwise(F.lit(0))
-    return payments.join(carried, "user_id", "left").withColumn("failure_streak", total).drop("streak", "_end")
+def _first_values(payments: DataFrame) -> DataFrame:
+    """The countries and devices each user has in these payments, with the first payment of each."""
+    uses = [first_uses(payments, field).select("user_id", F.lit(field).alias("field"), F.col(field).alias("value"),
+                                               "transaction_id") for field in FIRST_SEEN_FLAGS]
+    return uses[0].unionByName(uses[1])
 
 
 class EventTimeScorer:
@@ -110,7 +88,7 @@ class EventTimeScorer:
     def _at_hand(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """What a micro-batch admitted, and what the one before it held."""
         held = read_batch_range(spark, f"{self.root}/held", ADMITTED_DDL, batch_id - 1, batch_id - 1)
-        return self.admission.admitted_by(spark, batch_id, batch_id).unionByName(held).drop("batch", "event_date")
+        return self.admission.admitted_by(spark, batch_id, batch_id).unionByName(held).drop("batch")
 
     def _release(self, spark: SparkSession, batch_id: int, upto: int | None, ended: bool = False) -> None:
         """Score the admitted payments with event times up to ``upto`` that no earlier micro-batch released."""
@@ -123,16 +101,25 @@ class EventTimeScorer:
             due = due.where(F.col("event_time") >= _instant(since - window))
             released = due.where(F.col("event_time") > _instant(since))
         held = at_hand if upto is None else at_hand.where(F.col("event_time") >= _instant(upto - window))
-        write_dated_batch(held, f"{self.root}/held", batch_id)
+        write_batch(held, f"{self.root}/held", batch_id)
         streaks = read_batch_range(spark, f"{self.root}/open_streaks", OPEN_STREAKS_DDL, batch_id - 1, batch_id - 1)
 
-        flagged = with_first_seen_flags(released)
+        first = _first_values(released)
         seen = SeenKeys(f"{self.root}/first_seen", FIRST_SEEN_DDL)
-        values = _flagged_values(flagged)
-        flagged = _only_new(flagged, seen.unseen(values) if ended else seen.first_time(values, batch_id))
-        flagged = _continue_streaks(with_failure_streaks(flagged), released, streaks)
-        rolling = with_rolling_features(due).select("transaction_id", *ROLLING)
-        write_dated_batch(flagged.join(rolling, "transaction_id"), f"{self.root}/features", batch_id)
+        values = first.drop("transaction_id")
+        new = seen.unseen(values) if ended else seen.first_time(values, batch_id)
+        # Few payments are the first with a value or failed, so only those carry a flag or a streak to the others.
+        marks = first.join(new, values.columns).select(
+            "transaction_id", *[(F.col("field") == field).alias(flag) for field, flag in FIRST_SEEN_FLAGS.items()])
+        run = with_failure_streaks(released.select("transaction_id", "user_id", "event_time", "payment_status"),
+                                   open_streaks=streaks).where("failure_streak > 0")
+        marks = marks.unionByName(run.select("transaction_id", "failure_streak"), allowMissingColumns=True)
+        none = {"is_new_country": False, "is_new_device": False, "failure_streak": 0}
+        marks = marks.groupBy("transaction_id").agg(*[F.max(name).alias(name) for name in none])
+        rolled = with_rolling_features(due)
+        if since is not None:
+            rolled = rolled.where(F.col("event_time") > _instant(since))
+        write_batch(rolled.join(marks, "transaction_id", "left").fillna(none), f"{self.root}/features", batch_id)
 
         featured = read_batch_range(spark, f"{self.root}/features", FEATURES_DDL, batch_id, batch_id)
         latest = featured.groupBy("user_id").agg(F.max_by("failure_streak", _order()).alias("latest"))
