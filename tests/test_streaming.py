@@ -16,6 +16,7 @@ from riskline.sources import tables
 from riskline.sources.topic import read_record_stream
 from riskline.streaming import event_time, scorer
 from riskline.streaming.admission import ADMITTED_COLUMNS, Admission
+from riskline.streaming.batches import write_dated_batch
 from riskline.streaming.seen import SeenKeys
 
 RECORD_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -134,6 +135,17 @@ def test_seen_keys_are_told_once_without_reading_old_ones(stream_spark):
     assert told(seen.first_time(keys("a", "d"), 2)) == ["d"]
 
 
+def test_dated_rows_are_written_where_they_are(stream_spark):
+    rows = stream_spark.range(40, numPartitions=2).selectExpr("id", "timestamp_seconds(id * 7200) AS event_time")
+    path, group = work_folder(stream_spark, "dated-test"), uuid.uuid4().hex
+    stream_spark.sparkContext.setJobGroup(group, "write dated rows")
+    write_dated_batch(rows, path, 0)
+    # Moving rows between tasks would take a job of its own.
+    assert len(stream_spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    stored = stream_spark.read.parquet(path)
+    assert stored.where("event_date = to_date(event_time)").count() == 40
+
+
 def test_bounded_dedup_forgets_old_ids(stream_spark):
     root = work_folder(stream_spark, "bounded-test")
     records = _records(stream_spark, _write_batches(stream_spark, DEDUP_BATCHES))
