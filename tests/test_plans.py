@@ -53,3 +53,8 @@ def test_records_are_not_shuffled_to_meet_their_watermark(spark, small_dir):
     for job in (jobs.late_payments, jobs.ingest_quality_daily):
         plan = _executed(job(spark, small_dir))
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_staged_payments_are_written_compactly(spark, small_dir):
+    staged = jobs.dedup_payments(spark, small_dir).inputFiles()
+    assert staged and all(name.endswith(".zstd.parquet") for name in staged)
