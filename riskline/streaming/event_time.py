@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.functions.timeutil import MICROS_PER_SECOND
 from riskline.operators.features import (
     BASELINE_SECONDS,
+    MARKED,
     first_uses,
     with_failure_streaks,
     with_rolling_features,
@@ -41,6 +42,7 @@ FEATURE_OUTPUT = ("transaction_id", "user_id", "event_time", "tx_count_5m", "fai
 FEATURES_DDL = (f"{ADMITTED_DDL}, tx_count_5m BIGINT, failed_count_5m BIGINT, avg_amount_30m DOUBLE, "
                 "is_new_country BOOLEAN, is_new_device BOOLEAN, failure_streak BIGINT")
 FIRST_SEEN_DDL = "user_id STRING, field STRING, value STRING"
+FIRST_PAYMENT_DDL = "event_time TIMESTAMP, transaction_id STRING"
 OPEN_STREAKS_DDL = "user_id STRING, streak BIGINT"
 FIRST_SEEN_FLAGS = {"country": "is_new_country", "device_id": "is_new_device"}
 
@@ -56,7 +58,7 @@ def _order():
 def _first_values(payments: DataFrame) -> DataFrame:
     """The countries and devices each user has in these payments, with the first payment of each."""
     uses = [first_uses(payments, field).select("user_id", F.lit(field).alias("field"), F.col(field).alias("value"),
-                                               "transaction_id") for field in FIRST_SEEN_FLAGS]
+                                               "event_time", "transaction_id") for field in FIRST_SEEN_FLAGS]
     return uses[0].unionByName(uses[1])
 
 
@@ -95,6 +97,8 @@ class EventTimeScorer:
         since = self.admission.watermark(spark, batch_id)
         at_hand = self._at_hand(spark, batch_id)
         window = BASELINE_SECONDS * MICROS_PER_SECOND
+        # Every payment has a user; as this is said here, both sides of the join that counts streaks share one shuffle.
+        at_hand = at_hand.where("user_id IS NOT NULL")
         due = at_hand.where(F.col("event_time") <= _instant(upto)) if upto is not None else at_hand.limit(0)
         released = due
         if since is not None:
@@ -105,21 +109,17 @@ class EventTimeScorer:
         streaks = read_batch_range(spark, f"{self.root}/open_streaks", OPEN_STREAKS_DDL, batch_id - 1, batch_id - 1)
 
         first = _first_values(released)
-        seen = SeenKeys(f"{self.root}/first_seen", FIRST_SEEN_DDL)
-        values = first.drop("transaction_id")
-        new = seen.unseen(values) if ended else seen.first_time(values, batch_id)
+        seen = SeenKeys(f"{self.root}/first_seen", FIRST_SEEN_DDL, FIRST_PAYMENT_DDL)
+        new = seen.unseen(first) if ended else seen.first_time(first, batch_id)
         # Few payments are the first with a value or failed, so only those carry a flag or a streak to the others.
-        marks = first.join(new, values.columns).select(
-            "transaction_id", *[(F.col("field") == field).alias(flag) for field, flag in FIRST_SEEN_FLAGS.items()])
-        run = with_failure_streaks(released.select("transaction_id", "user_id", "event_time", "payment_status"),
-                                   open_streaks=streaks).where("failure_streak > 0")
-        marks = marks.unionByName(run.select("transaction_id", "failure_streak"), allowMissingColumns=True)
-        none = {"is_new_country": False, "is_new_device": False, "failure_streak": 0}
-        marks = marks.groupBy("transaction_id").agg(*[F.max(name).alias(name) for name in none])
-        rolled = with_rolling_features(due)
+        marks = new.select(*MARKED, *[(F.col("field") == field).alias(flag) for field, flag in FIRST_SEEN_FLAGS.items()])
+        run = with_failure_streaks(released.select(*MARKED, "payment_status"), open_streaks=streaks)
+        run = run.where("failure_streak > 0").select(*MARKED, "failure_streak")
+        rolled = with_rolling_features(due, marks=marks.unionByName(run, allowMissingColumns=True))
         if since is not None:
             rolled = rolled.where(F.col("event_time") > _instant(since))
-        write_batch(rolled.join(marks, "transaction_id", "left").fillna(none), f"{self.root}/features", batch_id)
+        none = {"is_new_country": False, "is_new_device": False, "failure_streak": 0}
+        write_batch(rolled.fillna(none), f"{self.root}/features", batch_id)
 
         featured = read_batch_range(spark, f"{self.root}/features", FEATURES_DDL, batch_id, batch_id)
         latest = featured.groupBy("user_id").agg(F.max_by("failure_streak", _order()).alias("latest"))

@@ -110,6 +110,12 @@ def test_rolling_features_shuffle_payments_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_event_time_features_move_payments_once(spark, capsys):
+    features.with_event_time_features(spark.createDataFrame(_payments(n=5), SCHEMA)).explain()
+    # The payments, and the first uses of countries and of devices.
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 def test_open_streak_goes_on_until_the_first_other_payment(spark):
     start = dt.datetime(2024, 1, 1)
     statuses = ["failed", "failed", "success", "failed"]

@@ -135,6 +135,15 @@ def test_seen_keys_are_told_once_without_reading_old_ones(stream_spark):
     assert told(seen.first_time(keys("a", "d"), 2)) == ["d"]
 
 
+def test_new_keys_bring_what_they_came_with(stream_spark):
+    seen = SeenKeys(work_folder(stream_spark, "seen-about-test"), "k STRING", "at INT")
+    first = stream_spark.createDataFrame([("a", 1), ("b", 2)], "k STRING, at INT")
+    later = stream_spark.createDataFrame([("b", 3), ("c", 4)], "k STRING, at INT")
+    assert sorted(tuple(r) for r in seen.first_time(first, 0).collect()) == [("a", 1), ("b", 2)]
+    assert [tuple(r) for r in seen.unseen(later).collect()] == [("c", 4)]
+    assert [tuple(r) for r in seen.first_time(later, 1).collect()] == [("c", 4)]
+
+
 def test_dated_rows_are_written_where_they_are(stream_spark):
     rows = stream_spark.range(40, numPartitions=2).selectExpr("id", "timestamp_seconds(id * 7200) AS event_time")
     path, group = work_folder(stream_spark, "dated-test"), uuid.uuid4().hex
