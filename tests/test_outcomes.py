@@ -153,3 +153,19 @@ def test_model_scores_are_as_rare_as_those_of_the_rules(spark):
     assert len(found) == 800 and {r["risk_score"] for r in found} <= {0, 10, 80}
     alerts = [r for r in found if r["risk_score"] == 80]
     assert len(alerts) <= 0.15 * 800 and all(r["amount"] > 500 and r["risk_band"] == "high" for r in alerts)
+
+
+def test_the_model_judges_each_payment_once(spark, capsys):
+    # Made up so that half of the payments are fraud; the scores of the scale are many.
+    rows = [(f"p{i}", f"u{i % 5}", "d", i / 10, 900.0 if i % 2 else 20.0, i % 20, "[]") for i in range(200)]
+    decisions = decided(spark, [(f"p{i}", "fraud" if i % 2 else "legitimate", 1) for i in range(200)])
+    path = work_folder(spark, "model-test")
+    spark.createDataFrame([(DAY.date(), "u1", 7, 70.0, 60, 1)], "profile_date date, user_id string, total_transactions long, "
+                          "total_amount double, max_risk_score long, fraud_alert_count long").write.parquet(f"{path}/profiles")
+    stored = scored(spark, rows)
+    risk_model.trained_probabilities(risk_model.model_features(stored, spark.read.parquet(f"{path}/profiles"), decisions), "2024-03-02T00:00:00Z", path)
+    featured = with_batch_features(stored.drop("risk_score", "risk_band", "risk_reasons").withColumn("micro_batch", F.lit(DAY)))
+    risk_model.ModelScorer(path, f"{path}/profiles")(featured).explain()
+    plan = capsys.readouterr().out
+    compared = [text.split(" > ")[0] for text in plan.split("filter(")[1:]]
+    assert "UDF(" in plan and compared and not any("UDF(" in text for text in compared)
